@@ -147,3 +147,23 @@ def alert_table_rows(docs: DataFrame, doc_col: str = "doc") -> DataFrame:
         F.try_variant_get("a", "$.summary", "string").alias("summary"),
         F.try_variant_get("a", "$.last_updated", "bigint").alias("last_updated"),
     )
+
+
+def inferred_status_schema(responses: DataFrame) -> DataFrame:
+    """One row with the merged schema of every usable status body (``schema`` column).
+
+    ``schema_of_variant_agg`` merges per-row schemas in a partial aggregate: fields seen in
+    any body are kept, and a field whose type drifts (a count sent as a string) widens to a
+    common type or VARIANT.
+    """
+    docs = usable_documents(responses, STATUS_PATH)
+    return docs.agg(F.schema_of_variant_agg("doc").alias("schema"))
+
+
+def typed_status_pages(responses: DataFrame) -> DataFrame:
+    """Usable status pages typed with the schema inferred from all of them."""
+    docs = usable_documents(responses, STATUS_PATH)
+    schema = inferred_status_schema(responses).first()["schema"]
+    ddl = schema.replace("OBJECT<", "STRUCT<")
+    typed = docs.select("response_id", "fetched_at", F.try_variant_get("doc", "$", ddl).alias("d"))
+    return typed.select("response_id", "fetched_at", "d.*")

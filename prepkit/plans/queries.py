@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from prepkit.operators import accounts, baskets, cleaning, feed, graph, inbox, purchases, rides, text
 from prepkit.session import read_table
@@ -139,10 +140,6 @@ def late_purchase_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
     return late.select("purchase_id", "purchased_at", "lateness_seconds")
 
 
-def purchases_clean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return purchases.validate_purchases(_purchases(spark, base_dir))
-
-
 def purchase_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     p = purchases.distinct_purchases(_purchases(spark, base_dir))
     return purchases.amount_quantiles(p, "channel", "purchase_amount", (0.5, 0.95, 0.999))
@@ -240,10 +237,6 @@ def station_coordinate_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return rides.station_coordinate_drift(_trips(spark, base_dir), _t(spark, base_dir, "stations"), 50.0)
 
 
-def trip_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rides.trip_validation(_trips(spark, base_dir)).select("trip_id", "valid", "reason")
-
-
 def station_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.station_pagerank(_trips(spark, base_dir), 0.85)
 
@@ -280,13 +273,82 @@ def alert_station_impacts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # Delivered files ------------------------------------------------------------------------
 
-def inbox_csv_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inbox.inbox_purchases(_t(spark, base_dir, "inbox_files"))
-
-
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return inbox.duplicate_deliveries(_t(spark, base_dir, "inbox_files"))
 
 
 def delivered_frequent_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     return inbox.delivered_frequent_customers(_t(spark, base_dir, "inbox_files"))
+
+
+# Jobs that write their results; each call writes under a fresh scratch folder ------------
+
+def trip_distance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the distance job from the trips Parquet dataset and return the appended rows."""
+    from prepkit.plans import jobs
+    from prepkit.session import scratch_path
+
+    out = scratch_path(spark, "trip-distance")
+    jobs.trip_distance_job(spark, f"{base_dir.rstrip('/')}/trips.parquet", out)
+    return spark.read.parquet(out)
+
+
+def filter_by_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the distance filter job with ``min_miles = 2.0`` and return what it wrote."""
+    from prepkit.plans import jobs
+    from prepkit.session import scratch_path
+
+    out = scratch_path(spark, "filtered-distances")
+    jobs.filtered_distances(spark, f"{base_dir.rstrip('/')}/trips.parquet", out, 2.0)
+    return spark.read.parquet(out)
+
+
+def trips_partitioned_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Export de-duplicated rides by ride date and return the dataset read back."""
+    from prepkit.plans import jobs
+    from prepkit.session import scratch_path
+
+    out = scratch_path(spark, "trips-by-date")
+    trips = _trips(spark, base_dir)
+    jobs.trips_partitioned_export(spark, trips, out)
+    columns = list(trips.columns)
+    schema = StructType([*trips.schema.fields, StructField("ride_date", DateType())])
+    return spark.read.schema(schema).parquet(out).select(*columns, "ride_date")
+
+
+def trip_validation_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run ride validation with its clean and quarantine outputs; return the verdicts."""
+    from prepkit.plans import jobs
+    from prepkit.session import scratch_path
+
+    out = scratch_path(spark, "trip-validation")
+    jobs.trip_validation_quarantine(spark, _trips(spark, base_dir), out)
+    return jobs.read_outcomes(spark, out).select("trip_id", "valid", "reason")
+
+
+def purchases_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run purchase validation with its clean and quarantine outputs; return all rows."""
+    from prepkit.plans import jobs
+    from prepkit.session import scratch_path
+
+    out = scratch_path(spark, "purchases-clean")
+    jobs.purchases_clean(spark, _purchases(spark, base_dir), out)
+    return jobs.read_outcomes(spark, out).select(
+        "purchase_id", "user_id", "purchase_amount", "purchased_at", "channel", "reason"
+    )
+
+
+def inbox_csv_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse delivered CSVs into typed purchases and quarantine; return the typed rows."""
+    from prepkit.plans import jobs
+    from prepkit.session import scratch_path
+
+    out = scratch_path(spark, "inbox-parse")
+    jobs.inbox_csv_parse(spark, _t(spark, base_dir, "inbox_files"), out)
+    good = jobs.read_outcome(spark, out, True)
+    return good.select("delivery_id", "line_no", "user_id", "purchase_amount")
+
+
+def json_schema_infer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status pages typed with one schema inferred from every usable body."""
+    return feed.typed_status_pages(_responses(spark, base_dir))
