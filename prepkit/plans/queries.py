@@ -352,3 +352,23 @@ def inbox_csv_parse(spark: SparkSession, base_dir: str) -> DataFrame:
 def json_schema_infer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status pages typed with one schema inferred from every usable body."""
     return feed.typed_status_pages(_responses(spark, base_dir))
+
+
+# Models ---------------------------------------------------------------------------------
+
+def usertype_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    from prepkit.operators import learning
+
+    return learning.usertype_classifier(_trips(spark, base_dir))
+
+
+def trip_duration_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    from prepkit.operators import learning
+
+    return learning.trip_duration_regression(_trips(spark, base_dir))
+
+
+def station_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    from prepkit.operators import learning
+
+    return learning.station_clusters(_t(spark, base_dir, "stations"), _trips(spark, base_dir))
