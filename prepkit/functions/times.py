@@ -12,10 +12,6 @@ ISO_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)(\.\d{1,6})?$"
 US_TIME = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{2}):(\d{2}):([0-5]\d)$"
 
 
-def _part(c: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(c, pattern, idx)
-
-
 def _make(y, mo, d, h, mi, sec) -> Column:
     return F.try_make_timestamp_ntz(
         y.cast("int"), mo.cast("int"), d.cast("int"), h.cast("int"), mi.cast("int"),
@@ -24,15 +20,15 @@ def _make(y, mo, d, h, mi, sec) -> Column:
 
 
 def parse_ride_time(text: str | Column) -> Column:
-    """Parse a ride time text; NULL when it matches neither layout or is not a real time."""
+    """Parse a ride time text; NULL when it matches neither layout or is not a real time.
+
+    The layout is decided by a pattern match; the fields then come from one split on the
+    separators (instead of one regular-expression extraction per field), and
+    ``try_make_timestamp_ntz`` rejects impossible dates such as February 30.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    iso = _make(
-        _part(c, ISO_TIME, 1), _part(c, ISO_TIME, 2), _part(c, ISO_TIME, 3),
-        _part(c, ISO_TIME, 4), _part(c, ISO_TIME, 5),
-        F.concat(_part(c, ISO_TIME, 6), _part(c, ISO_TIME, 7)),
-    )
-    us = _make(
-        _part(c, US_TIME, 3), _part(c, US_TIME, 1), _part(c, US_TIME, 2),
-        _part(c, US_TIME, 4), _part(c, US_TIME, 5), _part(c, US_TIME, 6),
-    )
+    p = F.split(c, "[-/ :.]")
+    iso = _make(F.get(p, 0), F.get(p, 1), F.get(p, 2), F.get(p, 3), F.get(p, 4),
+                F.concat_ws(".", F.get(p, 5), F.get(p, 6)))
+    us = _make(F.get(p, 2), F.get(p, 0), F.get(p, 1), F.get(p, 3), F.get(p, 4), F.get(p, 5))
     return F.when(c.rlike(ISO_TIME), iso).when(c.rlike(US_TIME), us)

@@ -15,7 +15,9 @@ from prepkit.session import checkpoint_root
 
 def ride_edges(trips: DataFrame) -> DataFrame:
     """``(src, dst, w)``: rides between stations, each trip once, self loops included."""
-    d = distinct_trips(trips).where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+    d = distinct_trips(trips, "start_station_id", "end_station_id").where(
+        F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+    )
     return d.groupBy(F.col("start_station_id").alias("src"), F.col("end_station_id").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("w")
     )
@@ -102,7 +104,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 100
 
 
 def station_components(trips: DataFrame) -> DataFrame:
-    d = distinct_trips(trips)
+    d = distinct_trips(trips, "start_station_id", "end_station_id")
     nodes = d.select(F.col("start_station_id").alias("id")).union(d.select(F.col("end_station_id").alias("id")))
     nodes = nodes.where(F.col("id").isNotNull())
     comps = connected_components(ride_edges(trips), nodes)

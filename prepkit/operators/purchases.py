@@ -16,7 +16,11 @@ from prepkit.functions.codes import normalise_user_id
 from prepkit.operators.accounts import current_active_flag, latest_user_status
 
 
-def distinct_purchases(df: DataFrame, key: str = "purchase_id") -> DataFrame:
+def distinct_purchases(df: DataFrame, *columns: str, key: str = "purchase_id") -> DataFrame:
+    """Each purchase once; with ``columns``, whole-row distinct over the key and those columns
+    (copies are identical), which hash-aggregates only the needed columns."""
+    if columns:
+        return df.select(key, *[c for c in dict.fromkeys(columns) if c != key]).distinct()
     return df.dropDuplicates([key])
 
 
@@ -53,7 +57,7 @@ def customer_spend_rank(df: DataFrame, top: int = 100) -> DataFrame:
     plus ties) reach the final ranking window, never the whole customer table.
     """
     spent = (
-        distinct_purchases(df)
+        distinct_purchases(df, "user_id", "purchase_amount")
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.sum("purchase_amount").alias("total"))
@@ -69,7 +73,7 @@ def user_first_purchase(df: DataFrame) -> DataFrame:
     """Per id: the earliest purchase (ties by smaller id), its amount, and the purchase count."""
     first = F.min(F.struct("purchased_at", "purchase_id", "purchase_amount")).alias("f")
     agg = (
-        distinct_purchases(df)
+        distinct_purchases(df, "user_id", "purchased_at", "purchase_amount")
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(first, F.count(F.lit(1)).alias("purchases"))
@@ -86,7 +90,7 @@ def user_first_purchase(df: DataFrame) -> DataFrame:
 def daily_channel_sales(df: DataFrame) -> DataFrame:
     """Per calendar day and channel: purchases, refunds (negative amounts) and net amount."""
     return (
-        distinct_purchases(df)
+        distinct_purchases(df, "purchased_at", "channel", "purchase_amount")
         .groupBy(F.to_date("purchased_at").alias("day"), "channel")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
@@ -165,7 +169,7 @@ def spend_by_account_status(purchases: DataFrame, accounts: DataFrame) -> DataFr
     per customer and the skewed shared account costs nothing extra.
     """
     per_user = (
-        distinct_purchases(purchases)
+        distinct_purchases(purchases, "user_id", "purchase_amount")
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("purchase_amount").alias("amt"))
     )

@@ -25,7 +25,13 @@ COORDINATES = (
 DECIMAL_TEXT = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
 
 
-def distinct_trips(trips: DataFrame, key: str = "trip_id") -> DataFrame:
+def distinct_trips(trips: DataFrame, *columns: str, key: str = "trip_id") -> DataFrame:
+    """Each trip once. Copies of a trip are identical, so with ``columns`` the rows are
+    projected to the key plus those columns and de-duplicated as whole rows: a hash
+    aggregate that shuffles only the needed columns. Without ``columns`` every column is
+    kept."""
+    if columns:
+        return trips.select(key, *[c for c in dict.fromkeys(columns) if c != key]).distinct()
     return trips.dropDuplicates([key])
 
 
@@ -61,7 +67,8 @@ def filter_by_distance(trips: DataFrame, min_miles: float, decimals: int | None
 
 def station_trip_stats(trips: DataFrame) -> DataFrame:
     """Per start station: rides, total and mean unrounded miles."""
-    d = distinct_trips(trips).where(F.col("start_station_id").isNotNull()).withColumn("d", miles())
+    d = distinct_trips(trips, "start_station_id", *COORDINATES).where(F.col("start_station_id").isNotNull())
+    d = d.withColumn("d", miles())
     return d.groupBy("start_station_id").agg(
         F.count(F.lit(1)).alias("rides"),
         F.coalesce(F.sum("d"), F.lit(0.0)).alias("miles_total"),
@@ -71,7 +78,9 @@ def station_trip_stats(trips: DataFrame) -> DataFrame:
 
 def station_pair_flows(trips: DataFrame) -> DataFrame:
     """Per ordered (start, end) station pair: rides and mean reported duration."""
-    d = distinct_trips(trips).where(F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull())
+    d = distinct_trips(trips, "start_station_id", "end_station_id", "tripduration").where(
+        F.col("start_station_id").isNotNull() & F.col("end_station_id").isNotNull()
+    )
     return d.groupBy("start_station_id", "end_station_id").agg(
         F.count(F.lit(1)).alias("rides"), F.avg("tripduration").alias("avg_tripduration")
     )
@@ -89,7 +98,9 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
         F.struct(F.col("end_station_id").alias("station_id"), F.to_date(parse_ride_time("stoptime")).alias("day"),
                  F.lit(0).alias("dep"), F.lit(1).alias("arr")),
     )
-    events = distinct_trips(trips).select(F.explode(sides).alias("e")).select("e.*")
+    events = distinct_trips(trips, "start_station_id", "starttime", "end_station_id", "stoptime").select(
+        F.explode(sides).alias("e")
+    ).select("e.*")
     events = events.where(F.col("station_id").isNotNull() & F.col("day").isNotNull())
     agg = events.groupBy("station_id", "day").agg(
         F.sum("dep").cast("bigint").alias("departures"), F.sum("arr").cast("bigint").alias("arrivals")
@@ -99,7 +110,7 @@ def station_daily_net_flow(trips: DataFrame) -> DataFrame:
 
 def bike_daily_mileage(trips: DataFrame) -> DataFrame:
     """Per bike and ride day: rides and unrounded miles (0.0 when no distance is known)."""
-    d = distinct_trips(trips).select(
+    d = distinct_trips(trips, "bikeid", "starttime", *COORDINATES).select(
         "bikeid", F.to_date(parse_ride_time("starttime")).alias("day"), miles().alias("d")
     ).where(F.col("day").isNotNull())
     return d.groupBy("bikeid", "day").agg(
@@ -110,7 +121,7 @@ def bike_daily_mileage(trips: DataFrame) -> DataFrame:
 def hourly_departures(trips: DataFrame) -> DataFrame:
     """Departures per start station and clock hour (local time, no zone)."""
     start = parse_ride_time("starttime")
-    d = distinct_trips(trips).select(
+    d = distinct_trips(trips, "start_station_id", "starttime").select(
         "start_station_id", F.date_trunc("hour", start).cast("timestamp_ntz").alias("hour_start")
     )
     d = d.where(F.col("start_station_id").isNotNull() & F.col("hour_start").isNotNull())
@@ -119,14 +130,14 @@ def hourly_departures(trips: DataFrame) -> DataFrame:
 
 def trip_distance_buckets(trips: DataFrame, width: float = 0.5) -> DataFrame:
     """Histogram of unrounded ride miles in buckets of ``width`` miles."""
-    d = distinct_trips(trips).select(miles().alias("d")).where(F.col("d").isNotNull())
+    d = distinct_trips(trips, *COORDINATES).select(miles().alias("d")).where(F.col("d").isNotNull())
     bucket = F.floor(F.col("d") / width) * width
     return d.groupBy(bucket.cast("double").alias("bucket_start")).agg(F.count(F.lit(1)).alias("rides"))
 
 
 def usertype_trip_summary(trips: DataFrame) -> DataFrame:
     """Per rider type as given: rides, mean duration and mean miles."""
-    d = distinct_trips(trips).withColumn("d", miles())
+    d = distinct_trips(trips, "usertype", "tripduration", *COORDINATES).withColumn("d", miles())
     return d.groupBy("usertype").agg(
         F.count(F.lit(1)).alias("rides"),
         F.avg("tripduration").alias("avg_tripduration"),
@@ -139,7 +150,7 @@ def distance_quantiles(trips: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10
 
     One ``rollup`` pass builds the per-type sketches and the overall sketch together.
     """
-    d = distinct_trips(trips).select("usertype", miles().alias("d")).where(F.col("d").isNotNull())
+    d = distinct_trips(trips, "usertype", *COORDINATES).select("usertype", miles().alias("d")).where(F.col("d").isNotNull())
     agg = d.rollup("usertype").agg(
         F.percentile_approx("d", list(qs), accuracy).alias("v"), F.grouping_id().alias("g")
     )
@@ -157,7 +168,8 @@ def approx_distinct_bikes(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
     """Consecutive rides of one bike where the next start differs from the previous end."""
-    d = distinct_trips(trips).withColumn("ts", parse_ride_time("starttime")).where(F.col("ts").isNotNull())
+    d = distinct_trips(trips, "bikeid", "starttime", "start_station_id", "end_station_id")
+    d = d.withColumn("ts", parse_ride_time("starttime")).where(F.col("ts").isNotNull())
     w = Window.partitionBy("bikeid").orderBy("ts", "trip_id")
     prev = d.select(
         "bikeid",
@@ -174,7 +186,7 @@ def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
 
 def implausible_speed_trips(trips: DataFrame, max_mph: float = 25.0) -> DataFrame:
     """Rides whose straight-line miles over reported duration exceed ``max_mph``."""
-    d = distinct_trips(trips).withColumn("miles", miles())
+    d = distinct_trips(trips, "bikeid", "tripduration", *COORDINATES).withColumn("miles", miles())
     d = d.where(F.col("miles").isNotNull() & (F.col("tripduration") > 0))
     d = d.withColumn("mph", F.col("miles") / (F.col("tripduration") / 3600.0))
     return d.where(F.col("mph") > max_mph).select("trip_id", "bikeid", "miles", "mph")
@@ -189,7 +201,10 @@ def _station_reports(trips: DataFrame, with_coords: bool, with_names: bool) -> D
             fields += [F.col(f"{p}_station_latitude").alias("lat"), F.col(f"{p}_station_longitude").alias("lon")]
         return F.struct(*fields)
 
-    return distinct_trips(trips).select(F.explode(F.array(side("start"), side("end"))).alias("r")).select("r.*")
+    needed = [f"{p}_station_{f}" for p in ("start", "end") for f in
+              ["id", *(["name"] if with_names else []), *(["latitude", "longitude"] if with_coords else [])]]
+    d = distinct_trips(trips, *needed)
+    return d.select(F.explode(F.array(side("start"), side("end"))).alias("r")).select("r.*")
 
 
 def station_name_variants(trips: DataFrame) -> DataFrame:

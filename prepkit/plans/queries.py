@@ -141,7 +141,7 @@ def late_purchase_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def purchase_amount_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = purchases.distinct_purchases(_purchases(spark, base_dir))
+    p = purchases.distinct_purchases(_purchases(spark, base_dir), "channel", "purchase_amount")
     return purchases.amount_quantiles(p, "channel", "purchase_amount", (0.5, 0.95, 0.999))
 
 
