@@ -96,3 +96,9 @@ def test_heavy_hitters_are_exact_and_complete(spark):
     df = spark.createDataFrame(rows, "value string")
     hh = {r.word: r.count_est for r in text.heavy_hitter_words(df, share=0.01).collect()}
     assert hh == {"the": 4000}
+
+
+def test_sigma_before_apostrophe_is_not_final(spark):
+    # Made-up word: the sigma is followed by an apostrophe and a letter, so it is not final.
+    df = spark.createDataFrame([(1, "ΟΔΟΣ's ΟΔΟΣ.")], "line_id long, value string")
+    assert [r.word for r in text.tokenize_punct(df).collect()] == ["οδοσ's", "οδος"]
