@@ -167,3 +167,17 @@ def typed_status_pages(responses: DataFrame) -> DataFrame:
     ddl = schema.replace("OBJECT<", "STRUCT<")
     typed = docs.select("response_id", "fetched_at", F.try_variant_get("doc", "$", ddl).alias("d"))
     return typed.select("response_id", "fetched_at", "d.*")
+
+
+def station_report_staleness(responses: DataFrame, stale_seconds: int = 600) -> DataFrame:
+    """Per station: status reports, reports whose last_reported lags the fetch by more than
+    ``stale_seconds``, and the largest lag in seconds (reports without last_reported count
+    as reports only)."""
+    r = station_reports(responses).withColumn(
+        "lag", F.timestamp_diff("SECOND", F.col("last_reported"), F.col("fetched_at"))
+    )
+    return r.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("reports"),
+        F.count_if(F.col("lag") > stale_seconds).alias("stale_reports"),
+        F.max("lag").alias("max_lag_seconds"),
+    )

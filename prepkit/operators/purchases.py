@@ -123,7 +123,8 @@ def late_arrivals(
     within = Window.partitionBy(*chunk_keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
     high = F.greatest(F.max(event_col).over(within), F.col("_carry"))
     scanned = chunked.join(carried, chunk_keys, "left").withColumn("_high", high)
-    lateness = (F.unix_micros(F.col("_high").cast("timestamp")) - F.unix_micros(F.col(event_col).cast("timestamp"))) / 1e6
+    # Wall-clock difference of two TIMESTAMP_NTZ values, independent of the session zone.
+    lateness = F.timestamp_diff("MICROSECOND", F.col(event_col), F.col("_high")) / 1e6
     return (
         scanned.withColumn("lateness_seconds", lateness)
         .where(F.col("lateness_seconds") > max_delay_seconds)
@@ -185,3 +186,28 @@ def spend_by_account_status(purchases: DataFrame, accounts: DataFrame) -> DataFr
         F.sum("n").cast("bigint").alias("purchases"),
         F.coalesce(F.sum("amt"), F.lit(0)).cast("bigint").alias("amount_total"),
     )
+
+
+def customer_channel_mix(df: DataFrame, channels=("web", "app", "store")) -> DataFrame:
+    """Per normalised customer id: purchases, total spend and spend per sales channel.
+
+    The channel pivot lists its values up front, so Spark needs no extra pass to discover
+    them; a NULL or unlisted channel is reported as ``other``. Purchases without a usable id
+    are left out."""
+    uid = normalise_user_id("user_id")
+    rows = distinct_purchases(df, "user_id", "purchase_amount", "channel").select(
+        uid.alias("user_id"),
+        F.when(F.col("channel").isin(*channels), F.col("channel")).otherwise(F.lit("other")).alias("ch"),
+        "purchase_amount",
+    ).where(F.col("user_id").isNotNull())
+    names = [*channels, "other"]
+    per = rows.groupBy("user_id").pivot("ch", names).agg(F.sum("purchase_amount"))
+    totals = rows.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.coalesce(F.sum("purchase_amount"), F.lit(0)).cast("bigint").alias("amount_total"),
+    )
+    out = totals.join(per, "user_id")
+    return out.select(
+        "user_id", "purchases", "amount_total",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(f"{c}_amount") for c in names],
+    )

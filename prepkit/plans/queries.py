@@ -157,6 +157,11 @@ def spend_by_account_status(spark: SparkSession, base_dir: str) -> DataFrame:
     return purchases.spend_by_account_status(_purchases(spark, base_dir), _t(spark, base_dir, "user_accounts"))
 
 
+def customer_channel_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer (normalised id): purchases, spend, and spend per sales channel."""
+    return purchases.customer_channel_mix(_purchases(spark, base_dir))
+
+
 # Baskets --------------------------------------------------------------------------------
 
 def basket_product_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -271,6 +276,11 @@ def alert_station_impacts(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.alert_station_impacts(_responses(spark, base_dir))
 
 
+def station_report_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station: feed reports, stale reports (over 10 minutes old when fetched), worst lag."""
+    return feed.station_report_staleness(_responses(spark, base_dir), 600)
+
+
 # Delivered files ------------------------------------------------------------------------
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
