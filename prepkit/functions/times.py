@@ -22,13 +22,12 @@ def _make(y, mo, d, h, mi, sec) -> Column:
 def parse_ride_time(text: str | Column) -> Column:
     """Parse a ride time text; NULL when it matches neither layout or is not a real time.
 
-    The layout is decided by a pattern match; the fields then come from one split on the
-    separators (instead of one regular-expression extraction per field), and
-    ``try_make_timestamp_ntz`` rejects impossible dates such as February 30.
+    The layout is decided by a strict pattern match. A text in the first layout is then a
+    plain TIMESTAMP_NTZ literal, so ``try_cast`` reads it (and yields NULL for impossible
+    dates such as February 30). For the second layout the fields come from one split on the
+    separators and ``try_make_timestamp_ntz`` assembles them.
     """
     c = F.col(text) if isinstance(text, str) else text
-    p = F.split(c, "[-/ :.]")
-    iso = _make(F.get(p, 0), F.get(p, 1), F.get(p, 2), F.get(p, 3), F.get(p, 4),
-                F.concat_ws(".", F.get(p, 5), F.get(p, 6)))
+    p = F.split(c, "[/ :]")
     us = _make(F.get(p, 2), F.get(p, 0), F.get(p, 1), F.get(p, 3), F.get(p, 4), F.get(p, 5))
-    return F.when(c.rlike(ISO_TIME), iso).when(c.rlike(US_TIME), us)
+    return F.when(c.rlike(ISO_TIME), c.try_cast("timestamp_ntz")).when(c.rlike(US_TIME), us)
