@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from prepkit.operators import accounts, baskets, cleaning, feed, graph, inbox, purchases, rides, text
-from prepkit.session import read_table
+from prepkit.session import read_table, spread_small_scan
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -44,7 +44,7 @@ def explode_to_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 # Text -----------------------------------------------------------------------------------
 
 def _lines(spark, base_dir):
-    return _t(spark, base_dir, "text_lines")
+    return spread_small_scan(_t(spark, base_dir, "text_lines"))
 
 
 def tokenize_space(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,7 +253,7 @@ def station_components(spark: SparkSession, base_dir: str) -> DataFrame:
 # Station feed ---------------------------------------------------------------------------
 
 def _responses(spark, base_dir):
-    return _t(spark, base_dir, "api_responses")
+    return spread_small_scan(_t(spark, base_dir, "api_responses"))
 
 
 def api_fetch_failures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -284,11 +284,11 @@ def station_report_staleness(spark: SparkSession, base_dir: str) -> DataFrame:
 # Delivered files ------------------------------------------------------------------------
 
 def duplicate_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inbox.duplicate_deliveries(_t(spark, base_dir, "inbox_files"))
+    return inbox.duplicate_deliveries(spread_small_scan(_t(spark, base_dir, "inbox_files")))
 
 
 def delivered_frequent_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return inbox.delivered_frequent_customers(_t(spark, base_dir, "inbox_files"))
+    return inbox.delivered_frequent_customers(spread_small_scan(_t(spark, base_dir, "inbox_files")))
 
 
 # Jobs that write their results; each call writes under a fresh scratch folder ------------
@@ -354,7 +354,7 @@ def inbox_csv_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     from prepkit.session import scratch_path
 
     out = scratch_path(spark, "inbox-parse")
-    jobs.inbox_csv_parse(spark, _t(spark, base_dir, "inbox_files"), out)
+    jobs.inbox_csv_parse(spark, spread_small_scan(_t(spark, base_dir, "inbox_files")), out)
     good = jobs.read_outcome(spark, out, True)
     return good.select("delivery_id", "line_no", "user_id", "purchase_amount")
 
