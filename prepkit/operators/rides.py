@@ -167,19 +167,40 @@ def approx_distinct_bikes(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
-    """Consecutive rides of one bike where the next start differs from the previous end."""
+    """Consecutive rides of one bike where the next start differs from the previous end.
+
+    Rides are ordered per bike by start time, then trip id. The ordering window runs per bike
+    and ride day, so even a bike with a large share of all rides is split into day-sized
+    pieces. The first ride of a day takes its predecessor from the last ride of the bike's
+    previous active day, found with a mergeable ``max`` per (bike, day) and a window over
+    that one-row-per-day table.
+    """
     d = distinct_trips(trips, "bikeid", "starttime", "start_station_id", "end_station_id")
     d = d.withColumn("ts", parse_ride_time("starttime")).where(F.col("ts").isNotNull())
-    w = Window.partitionBy("bikeid").orderBy("ts", "trip_id")
-    prev = d.select(
+    d = d.withColumn("day", F.to_date("ts"))
+    w = Window.partitionBy("bikeid", "day").orderBy("ts", "trip_id")
+    within = d.select(
+        "bikeid", "day", "trip_id", "start_station_id",
+        F.row_number().over(w).alias("_n"),
+        F.lag("trip_id").over(w).alias("_prev_trip"),
+        F.lag("end_station_id").over(w).alias("_prev_end"),
+    )
+    last = d.groupBy("bikeid", "day").agg(F.max(F.struct("ts", "trip_id", "end_station_id")).alias("_last"))
+    carried = last.select(
+        "bikeid", "day",
+        F.lag("_last").over(Window.partitionBy("bikeid").orderBy("day")).alias("_carry"),
+    )
+    joined = within.join(carried, ["bikeid", "day"], "left")
+    first = F.col("_n") == 1
+    moves = joined.select(
         "bikeid",
-        F.lag("trip_id").over(w).alias("from_trip_id"),
+        F.when(first, F.col("_carry.trip_id")).otherwise(F.col("_prev_trip")).alias("from_trip_id"),
         F.col("trip_id").alias("to_trip_id"),
-        F.lag("end_station_id").over(w).alias("from_station_id"),
+        F.when(first, F.col("_carry.end_station_id")).otherwise(F.col("_prev_end")).alias("from_station_id"),
         F.col("start_station_id").alias("to_station_id"),
     )
-    return prev.where(
-        F.col("from_station_id").isNotNull() & F.col("to_station_id").isNotNull()
+    return moves.where(
+        F.col("from_trip_id").isNotNull() & F.col("from_station_id").isNotNull() & F.col("to_station_id").isNotNull()
         & (F.col("from_station_id") != F.col("to_station_id"))
     )
 

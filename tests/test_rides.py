@@ -106,3 +106,26 @@ def test_distance_plan_stays_native_and_prunes(spark, sf_small):
     plan = rides.filter_by_distance(df, 2.0)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "Exchange" not in plan
     assert "ReadSchema: struct<start_station_latitude:double" in plan or "bikeid" in plan
+
+
+def test_rebalancing_moves_across_days_match_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    rows, tid = [], 0
+    for bike in (1, 2):
+        for _ in range(60):
+            tid += 1
+            day, hour = rnd.randint(1, 5), rnd.randint(0, 23)
+            start = f"2026-06-0{day} {hour:02d}:{rnd.randint(0, 59):02d}:00"
+            rows.append((tid, bike, start, rnd.choice([10, 11, 12, None]), rnd.choice([10, 11, 12, None])))
+    rows.append((999, 1, "bad time", 10, 11))
+    cols = "trip_id long, bikeid long, starttime string, start_station_id long, end_station_id long"
+    got = sorted(tuple(r) for r in rides.bike_rebalancing_moves(spark.createDataFrame(rows, cols)).collect())
+    want = []
+    for bike in (1, 2):
+        ordered = sorted((r for r in rows if r[1] == bike and r[2] != "bad time"), key=lambda r: (r[2], r[0]))
+        for prev, cur in zip(ordered, ordered[1:]):
+            if prev[4] is not None and cur[3] is not None and prev[4] != cur[3]:
+                want.append((bike, prev[0], cur[0], prev[4], cur[3]))
+    assert got == sorted(want)
