@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -87,7 +86,10 @@ def unique_table_name(prefix: str) -> str:
 
 
 def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
+    """Create folder ``path`` (local or any file system pyarrow can reach) and return it."""
+    from prepkit.sources import storage
+
+    storage.make_dirs(path)
     return path
 
 

@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from prepkit.operators import cleaning, text
 

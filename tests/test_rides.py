@@ -3,7 +3,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from prepkit.functions.geo import haversine_miles
 from prepkit.functions.times import parse_ride_time
