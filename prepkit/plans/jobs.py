@@ -1,9 +1,10 @@
 """End-to-end batch jobs: a source, operators and a sink with an explicit save mode.
 
 Every job takes its paths and table names as arguments. ``main`` exposes them as a
-command line for ``spark-submit``::
+command line::
 
-    spark-submit -m prepkit.plans.jobs word-count IN_DIR OUT_DIR
+    spark-submit --py-files prepkit.zip prepkit/plans/jobs.py word-count IN_DIR OUT_DIR
+    python -m prepkit.plans.jobs word-count IN_DIR OUT_DIR
 """
 
 from __future__ import annotations

@@ -128,3 +128,16 @@ def test_rebalancing_moves_across_days_match_brute_force(spark):
             if prev[4] is not None and cur[3] is not None and prev[4] != cur[3]:
                 want.append((bike, prev[0], cur[0], prev[4], cur[3]))
     assert got == sorted(want)
+
+
+def test_hour_buckets_ignore_the_session_zone(spark):
+    cols = "trip_id long, starttime string, start_station_id long"
+    rows = [(1, "2026-03-08 02:30:00", 5), (2, "3/8/2026 02:59:59", 5), (3, "2026-11-01 01:30:00", 5)]
+    df = spark.createDataFrame(rows, cols)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = sorted((str(r.hour_start), r.departures) for r in rides.hourly_departures(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [("2026-03-08 02:00:00", 2), ("2026-11-01 01:00:00", 1)]
