@@ -14,13 +14,15 @@ def parse_complete_json(body: str | Column) -> Column:
     """VARIANT of ``body`` when it is exactly one complete JSON value, else NULL.
 
     ``try_parse_json`` stops after the first value and ignores what follows, so the body is
-    also parsed inside an array and inside an object: text that closes the first value early
-    and continues can only be valid in at most one of the two wrappings.
+    also checked inside an array and inside an object: text that closes the first value early
+    and continues can be valid in at most one of the two wrappings. The wrapped checks use
+    streaming JSON functions that only validate and count, which is cheaper than building two
+    more VARIANT values.
     """
     b = _col(body)
     whole = F.try_parse_json(b)
-    in_array = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), b, F.lit("}")))
+    in_array = F.json_array_length(F.concat(F.lit("["), b, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"v":'), b, F.lit("}")))
     ok = whole.isNotNull() & in_array.isNotNull() & in_object.isNotNull()
     return F.when(ok, whole)
 
