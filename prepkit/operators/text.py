@@ -165,9 +165,18 @@ def heavy_hitter_words(lines: DataFrame, share: float = 0.001, text_col: str = "
 
 
 def approx_distinct_words(
-    lines: DataFrame, file_col: str = "file_name", text_col: str = "value", rsd: float = 0.01
+    lines: DataFrame, file_col: str = "file_name", text_col: str = "value", lg_config_k: int = 14
 ) -> DataFrame:
-    """HyperLogLog++ vocabulary size per file, plus a row with NULL file for all files."""
+    """Estimated vocabulary size per file, plus a row with NULL file for all files together.
+
+    Each file gets a mergeable HyperLogLog sketch (relative error about 1.04 / sqrt(2^k),
+    near exact for small vocabularies); the overall estimate is the union of the per-file
+    sketches, so the word rows are read once and never duplicated per grouping level.
+    """
     tokens = tokenize_punct(lines, text_col, keep=(file_col,))
-    est = tokens.rollup(file_col).agg(F.approx_count_distinct("word", rsd).alias("distinct_est"))
-    return est.select(file_col, F.col("distinct_est").cast("bigint"))
+    sketches = tokens.groupBy(file_col).agg(F.hll_sketch_agg("word", lg_config_k).alias("s"))
+    per_file = sketches.select(file_col, F.hll_sketch_estimate("s").alias("distinct_est"))
+    overall = sketches.agg(F.hll_sketch_estimate(F.hll_union_agg("s")).alias("distinct_est")).select(
+        F.lit(None).cast("string").alias(file_col), "distinct_est"
+    )
+    return per_file.unionByName(overall).select(file_col, F.col("distinct_est").cast("bigint"))
