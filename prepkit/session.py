@@ -50,8 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
             return existing
         if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="prepkit-")
-        spark.conf.set(CHECKPOINT_KEY, root)
+        # The setting cannot change once the session runs; the context's checkpoint folder
+        # is set instead and found again through getCheckpointDir on later calls.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="prepkit-"))
+        return sc.getCheckpointDir()
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
