@@ -52,3 +52,22 @@ def test_word_count_stream_matches_batch_counts(spark):
     jobs.word_count_stream(spark, src, schema, out, ckpt).awaitTermination()
     got = {r.word: r["count"] for r in spark.read.parquet(out).collect()}
     assert got == {"the": 2, "cat": 3, "hat": 1}
+
+
+def test_watermarked_hourly_departures_drop_rides_later_than_allowed(spark):
+    src, out, ckpt = _dirs()
+    schema = "trip_id long, starttime string, start_station_id long"
+    first = [(1, "2026-06-01 10:05:00", 7), (2, "2026-06-01 10:50:00", 7), (3, "2026-06-01 12:40:00", 7)]
+    second = [
+        (4, "2026-06-01 08:30:00", 7),   # more than 2 hours behind the newest start: dropped
+        (5, "2026-06-01 11:30:00", 7),   # within the allowance: counted
+        (2, "2026-06-01 10:50:00", 7),   # copy of trip 2: counted once
+        (6, "2026-06-01 16:00:00", 7),   # moves the watermark past 12:00
+    ]
+    _drop(spark, first, schema, src)
+    jobs.hourly_departures_watermarked(spark, src, schema, out, ckpt).awaitTermination()
+    _drop(spark, second, schema, src)
+    jobs.hourly_departures_watermarked(spark, src, schema, out, ckpt).awaitTermination()
+    got = sorted((str(r.hour_start), r.departures) for r in spark.read.parquet(out).collect())
+    assert ("2026-06-01 10:00:00", 2) in got and ("2026-06-01 11:00:00", 1) in got
+    assert all(not h.startswith("2026-06-01 08") for h, _ in got)
