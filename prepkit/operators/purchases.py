@@ -191,23 +191,23 @@ def spend_by_account_status(purchases: DataFrame, accounts: DataFrame) -> DataFr
 def customer_channel_mix(df: DataFrame, channels=("web", "app", "store")) -> DataFrame:
     """Per normalised customer id: purchases, total spend and spend per sales channel.
 
-    The channel pivot lists its values up front, so Spark needs no extra pass to discover
-    them; a NULL or unlisted channel is reported as ``other``. Purchases without a usable id
-    are left out."""
+    One aggregation computes every column (per-channel spend as conditional sums), so the
+    purchases are grouped once. A NULL or unlisted channel is reported as ``other``.
+    Purchases without a usable id are left out."""
     uid = normalise_user_id("user_id")
     rows = distinct_purchases(df, "user_id", "purchase_amount", "channel").select(
         uid.alias("user_id"),
         F.when(F.col("channel").isin(*channels), F.col("channel")).otherwise(F.lit("other")).alias("ch"),
         "purchase_amount",
     ).where(F.col("user_id").isNotNull())
-    names = [*channels, "other"]
-    per = rows.groupBy("user_id").pivot("ch", names).agg(F.sum("purchase_amount"))
-    totals = rows.groupBy("user_id").agg(
+    amount = F.col("purchase_amount")
+
+    def spent(c: F.Column | None = None) -> F.Column:
+        total = F.sum(amount if c is None else F.when(c, amount))
+        return F.coalesce(total, F.lit(0)).cast("bigint")
+
+    return rows.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.coalesce(F.sum("purchase_amount"), F.lit(0)).cast("bigint").alias("amount_total"),
-    )
-    out = totals.join(per, "user_id")
-    return out.select(
-        "user_id", "purchases", "amount_total",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(f"{c}_amount") for c in names],
+        spent().alias("amount_total"),
+        *[spent(F.col("ch") == name).alias(f"{name}_amount") for name in (*channels, "other")],
     )
