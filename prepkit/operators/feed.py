@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.json import as_record_array, parse_complete_json
+from prepkit.functions.times import epoch_to_ntz
 
 STATUS_PATH = "/v2/station_status.json"
 ALERTS_PATH = "/v2/system_alerts.json"
@@ -68,13 +69,6 @@ def station_reports(responses: DataFrame) -> DataFrame:
     )
 
 
-def epoch_to_ntz(seconds: F.Column) -> F.Column:
-    """Epoch seconds as a UTC wall-clock TIMESTAMP_NTZ, independent of the session zone."""
-    return F.make_timestamp_ntz(
-        F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
-    ) + F.make_dt_interval(secs=seconds)
-
-
 def station_empty_full(responses: DataFrame) -> DataFrame:
     """Per station: reports, reports without bikes, reports without free docks, empty share."""
     r = station_reports(responses)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.codes import normalise_user_id
+from prepkit.functions.times import seconds_between
 from prepkit.operators.accounts import current_active_flag, latest_user_status
 
 
@@ -123,8 +124,7 @@ def late_arrivals(
     within = Window.partitionBy(*chunk_keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
     high = F.greatest(F.max(event_col).over(within), F.col("_carry"))
     scanned = chunked.join(carried, chunk_keys, "left").withColumn("_high", high)
-    # Wall-clock difference of two TIMESTAMP_NTZ values, independent of the session zone.
-    lateness = F.timestamp_diff("MICROSECOND", F.col(event_col), F.col("_high")) / 1e6
+    lateness = seconds_between(F.col(event_col), F.col("_high"))
     return (
         scanned.withColumn("lateness_seconds", lateness)
         .where(F.col("lateness_seconds") > max_delay_seconds)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.geo import haversine_metres, haversine_miles
-from prepkit.functions.times import parse_ride_time
+from prepkit.functions.times import parse_ride_time, truncate_to_hour
 
 COORDINATES = (
     "start_station_latitude",
@@ -121,9 +121,9 @@ def bike_daily_mileage(trips: DataFrame) -> DataFrame:
 def hourly_departures(trips: DataFrame) -> DataFrame:
     """Departures per start station and clock hour (local time, no zone)."""
     start = parse_ride_time("starttime")
-    # Built from the value's own fields: date_trunc would pass through the session zone.
-    hour = F.make_timestamp_ntz(F.year(start), F.month(start), F.dayofmonth(start), F.hour(start), F.lit(0), F.lit(0))
-    d = distinct_trips(trips, "start_station_id", "starttime").select("start_station_id", hour.alias("hour_start"))
+    d = distinct_trips(trips, "start_station_id", "starttime").select(
+        "start_station_id", truncate_to_hour(start).alias("hour_start")
+    )
     d = d.where(F.col("start_station_id").isNotNull() & F.col("hour_start").isNotNull())
     return d.groupBy("start_station_id", "hour_start").agg(F.count(F.lit(1)).alias("departures"))
 

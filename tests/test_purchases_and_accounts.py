@@ -64,3 +64,16 @@ def test_latest_version_prefers_greatest_fields_with_null_lowest(spark):
     assert latest == {"u1": ("y", "inactive"), "u2": ("n", "active")}
     active = {r.user_id: r.is_active for r in accounts.current_active_flag(df).collect()}
     assert active == {"u1": False, "u2": True}
+
+
+def test_lateness_ignores_the_session_zone(spark):
+    # Made-up purchases around a daylight-saving change in New York.
+    rows = [(1, datetime(2026, 3, 8, 4, 0, 0, 500000), 0, 0), (2, datetime(2026, 3, 8, 2, 30), 0, 1)]
+    df = spark.createDataFrame(rows, "purchase_id long, purchased_at timestamp_ntz, f long, pos long")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [(r.purchase_id, r.lateness_seconds) for r in purchases.late_arrivals(df, ["f", "pos"]).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == [(2, 5400.5)]
