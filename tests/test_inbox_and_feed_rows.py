@@ -83,3 +83,42 @@ def test_alerts_object_or_array(spark):
     got = sorted(tuple(r) for r in feed.alert_station_impacts(spark.createDataFrame(rows, RESP)).collect())
     start, end = datetime(1970, 1, 1, 0, 0), datetime(1970, 1, 1, 1, 0)
     assert got == [("a1", 1, "closure", start, end), ("a1", 2, "closure", start, end)]
+
+
+def test_latest_availability_tie_breaks(spark):
+    def page(sid, bikes, reported):
+        s = {"station_id": str(sid), "num_bikes_available": bikes, "num_docks_available": 1}
+        if reported is not None:
+            s["last_reported"] = reported
+        return json.dumps({"data": {"stations": [s]}})
+
+    url = "https://x/v2/station_status.json?page=1"
+    t1, t2 = datetime(2026, 6, 1, 1), datetime(2026, 6, 1, 2)
+    rows = [
+        (1, url, t1, 200, "application/json", page(10, 1, 100)),
+        (2, url, t2, 200, "application/json", page(10, 2, 100)),   # same report time, later fetch: wins
+        (3, url, t2, 200, "application/json", page(10, 3, 50)),
+        (4, url, t1, 200, "application/json", page(11, 4, None)),  # only report lacks a time: still used
+        (5, url, t2, 200, "application/json", page(12, 5, 100)),   # not in the catalogue
+    ]
+    stations = spark.createDataFrame([(10, "Ten"), (11, "Eleven"), (13, "Thirteen")], "station_id long, station_name string")
+    got = sorted((r.station_id, r.station_name, r.bikes) for r in
+                 feed.station_availability_latest(spark.createDataFrame(rows, RESP), stations).collect())
+    assert got == [(10, "Ten", 2), (11, "Eleven", 4)]
+
+
+def test_spend_groups_unknown_and_missing_status(spark):
+    from prepkit.operators import purchases
+
+    t = datetime(2026, 6, 1)
+    buys = spark.createDataFrame(
+        [(1, "u1", 10, t, "web"), (1, "u1", 10, t, "web"), (2, "u2", 5, t, "app"), (3, None, 7, t, None),
+         (4, "ghost", None, t, "web"), (5, "u3", 1, t, "web")],
+        "purchase_id long, user_id string, purchase_amount long, purchased_at timestamp_ntz, channel string",
+    )
+    accounts = spark.createDataFrame(
+        [("u1", "n", "active", None, t), ("u2", "n", None, None, t), ("u3", "n", "active", None, t)],
+        "user_id string, name string, status string, email string, updated_at timestamp_ntz",
+    )
+    got = sorted(tuple(r) for r in purchases.spend_by_account_status(buys, accounts).collect())
+    assert got == [("active", 2, 2, 11), ("none", 1, 1, 5), ("unknown", 1, 2, 7)]
