@@ -101,3 +101,15 @@ def test_sigma_before_apostrophe_is_not_final(spark):
     # Made-up word: the sigma is followed by an apostrophe and a letter, so it is not final.
     df = spark.createDataFrame([(1, "ΟΔΟΣ's ΟΔΟΣ.")], "line_id long, value string")
     assert [r.word for r in text.tokenize_punct(df).collect()] == ["οδοσ's", "οδος"]
+
+
+def test_separators_and_what_stays_inside_words(spark):
+    df = spark.createDataFrame([(1, "a\u00a0b\tc\x0cd\re--f...g (h) 3rd don't")], "line_id long, value string")
+    words = [r.word for r in text.tokenize_punct(df).collect()]
+    assert words == ["a\u00a0b", "c", "d", "e", "f", "g", "(h)", "3rd", "don't"]
+
+
+def test_empty_token_can_rank_in_top_words(spark):
+    df = spark.createDataFrame([("x  y  z  ",), ("x  ",)], "text string")
+    top = [(r.word, r["count"]) for r in text.top_n_words(df, "text", 2).collect()]
+    assert top == [("", 6), ("x", 2)]
