@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.operators.rides import distinct_trips
-from prepkit.session import checkpoint_root
+from prepkit.session import checkpoint_root, write_through
+
 
 def ride_edges(trips: DataFrame) -> DataFrame:
     """``(src, dst, w)``: rides between stations, each trip once, self loops included."""
@@ -71,36 +72,45 @@ def pagerank(
     return y.select(F.col("id").alias("station_id"), (F.col("rank") / total).alias("rank"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Label every node with the smallest node id of its undirected component.
+def _pull_to_smallest(edges: DataFrame, both_ways: bool) -> DataFrame:
+    """One star operation on edges ``(node, smaller)``.
 
-    Min-label propagation: each round a node takes the smallest label among itself and its
-    neighbours; it converges in about as many rounds as the graph's diameter.
+    Every node finds the smallest node it knows. With ``both_ways`` it points its larger
+    neighbours there, otherwise its smaller neighbours and itself. Both join inputs are written
+    tables, so adaptive execution can split a node that holds many edges.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    und = (
-        edges.select("src", "dst")
-        .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
+    known = edges.union(edges.select("smaller", "node")) if both_ways else edges
+    smallest = known.groupBy("node").agg(F.min("smaller").alias("least"))
+    smallest = smallest.select("node", F.least("node", "least").alias("least"))
+    smallest = write_through(smallest, "components")
+    joined = known.join(smallest, "node")
+    if both_ways:
+        moved = joined.where("smaller > node").select("smaller", "least")
+    else:
+        moved = joined.where("smaller <> least").select("smaller", "least").union(smallest)
+    return write_through(moved.toDF("node", "smaller").distinct(), "components")
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Label every node of ``nodes(id)`` with the smallest node id of its undirected component.
+
+    Large-star and small-star operations alternate until every component is a star around its
+    smallest node. The number of rounds grows with the logarithm of the graph's size, not with
+    its diameter, and the loop ends only when nothing changes. Edges with a null end are ignored.
+    """
+    stars = edges.where("src <> dst").select(
+        F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("smaller")
+    )
+    stars = write_through(stars.distinct(), "components")
+    state = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("node", "smaller").cast("decimal(38,0)")))
+    before, now = None, stars.select(state).first()
+    while now != before:
+        stars = _pull_to_smallest(_pull_to_smallest(stars, both_ways=True), both_ways=False)
+        before, now = now, stars.select(state).first()
+    everyone = nodes.select("id").where("id IS NOT NULL").distinct()
+    return everyone.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
+        "id", F.coalesce("smaller", "id").alias("comp")
     )
-    labels = nodes.select("id", F.col("id").alias("comp")).distinct().checkpoint()
-    for _ in range(max_iter):
-        offers = und.join(labels.select(F.col("id").alias("src"), "comp"), "src").select(
-            F.col("dst").alias("id"), F.col("comp").alias("offer")
-        )
-        best = offers.groupBy("id").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "id", "left").select(
-            "id", F.least("comp", F.coalesce("offer", F.col("comp"))).alias("comp"),
-            (F.col("offer") < F.col("comp")).alias("moved"),
-        ).checkpoint()
-        moved = updated.where("moved").limit(1).count()
-        labels = updated.select("id", "comp")
-        if moved == 0:
-            break
-    return labels
 
 
 def station_components(trips: DataFrame) -> DataFrame:
