@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prepkit.llm import lines, packing, personal_data, quality, simhash
+from prepkit.llm import embeddings, html_text, importance, lines, packing, personal_data, pieces, quality, simhash
 from prepkit.session import read_table
 
 BASE_KINDS = "('email', 'ip', 'card', 'phone')"
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(read_table(spark, base_dir, "pages"))
+
+
 def similar_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every line with a word, its group of similar lines and whether it is the one to keep."""
     return lines.similar_lines(read_table(spark, base_dir, "documents"))
@@ -28,11 +33,21 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Importance weight of every document, and whether the sample drawn by it holds the document."""
+    return importance.resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
 def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group that close fingerprints connect."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
 
 
+def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, cut with merge dropout."""
+    return pieces.encode_pieces(read_table(spark, base_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text statistics of every document, and whether the base and the learned rules keep it."""
     judged = quality.judge(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
@@ -41,6 +56,11 @@ def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def embedding_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector's number of near-duplicates and the group that such links connect."""
+    return embeddings.near_duplicate_vectors(read_table(spark, base_dir, "embeddings"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences of at most 1024 token ids."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"))
