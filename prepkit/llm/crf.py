@@ -32,9 +32,9 @@ def _slot(template: str, value: str) -> int:
 
 
 def features(words: list[str]) -> np.ndarray:
-    """The weight rows of each word: its shape, its neighbours' shapes, its length and how often
+    """The weight rows of each word: how its shape and its neighbours' shapes begin, its length and how often
     its character class changes."""
-    shapes = ["", *(shape(w)[:16] for w in words), ""]
+    shapes = ["", *(shape(w)[:4] for w in words), ""]
     return np.array([
         (
             _slot("here", shapes[i + 1]), _slot("before", shapes[i]), _slot("after", shapes[i + 2]),
