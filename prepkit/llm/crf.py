@@ -32,8 +32,8 @@ def _slot(template: str, value: str) -> int:
 
 
 def features(words: list[str]) -> np.ndarray:
-    """The weight rows of each word: how its shape and its neighbours' shapes begin, its length and how often
-    its character class changes."""
+    """The weight rows of each word: how its shape and its neighbours' shapes begin, its length
+    and how often its character class changes."""
     shapes = ["", *(shape(w)[:4] for w in words), ""]
     return np.array([
         (
@@ -117,8 +117,9 @@ def _gradient(model: Model, ids: np.ndarray, lengths: np.ndarray, tags: np.ndarr
     return emit / n, joint / n
 
 
-def train(sequences: list[np.ndarray], tags: list[np.ndarray], epochs: int = 12, rate: float = 0.1) -> Model:
-    """Fit the weights to tagged sequences by adaptive gradient steps with a small L2 penalty.
+def train(sequences: list[np.ndarray], tags: list[np.ndarray], steps: int = 400, rate: float = 0.1) -> Model:
+    """Fit the weights to tagged sequences by at least ``steps`` adaptive gradient steps with a
+    small L2 penalty.
 
     Without sequences the model tags nothing.
     """
@@ -127,7 +128,7 @@ def train(sequences: list[np.ndarray], tags: list[np.ndarray], epochs: int = 12,
     squares = [np.full_like(w, 1e-8) for w in (model.emit, model.step)]
     order = sorted(range(len(sequences)), key=lambda i: len(sequences[i]))
     parts = [order[at:at + 64] for at in range(0, len(order), 64)]
-    for epoch in range(epochs):
+    for epoch in range(-(-steps // len(parts)) if parts else 0):
         for part in np.random.default_rng(epoch).permutation(len(parts)):
             ids, lengths = _padded([sequences[i] for i in parts[part]])
             known = np.zeros(ids.shape[:2], dtype=np.int64)

@@ -7,6 +7,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from weakref import proxy
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BLANK = "▁"
 # No piece holds a blank after another character, so no merge crosses these chunks.
 CHUNK = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-CACHED = 300_000
+CACHED = 150_000
 LONGEST_CACHED = 24
 FEW = 64
 NEVER = 1 << 31
@@ -30,7 +31,8 @@ class _Cuts(dict):
     """Ids, as 32-bit integers, of the chunks that one variant has cut."""
 
     def __init__(self, coder: PieceCoder, variant: int):
-        self.coder, self.variant = coder, variant
+        # Without a cycle, a task's cache is freed as soon as the task ends.
+        self.coder, self.variant = proxy(coder), variant
 
     def __missing__(self, chunk: str) -> bytes:
         if chunk[-1] in self.coder.stops and chunk[-2:-1].isalpha():
