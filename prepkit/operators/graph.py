@@ -25,7 +25,7 @@ def ride_edges(trips: DataFrame) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iter: int = 400, step: int = 10
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-6, step: int = 10
 ) -> DataFrame:
     """PageRank over weighted directed edges ``(src, dst, w)``; dangling rank is spread evenly.
 
@@ -58,12 +58,10 @@ def pagerank(
         )
 
     y = nodes.select("id", F.lit(1.0 / n).alias("rank"))
-    done = 0
-    while done < max_iter:
+    while True:
         for _ in range(step - 1):
             y = advance(y)
         pair = advance(y).join(y.select("id", F.col("rank").alias("prev")), "id").checkpoint()
-        done += step
         change = pair.select(F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank"))).first()[0]
         y = pair.select("id", "rank")
         if change is None or change < tol:

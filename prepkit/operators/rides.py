@@ -239,17 +239,13 @@ def station_name_variants(trips: DataFrame) -> DataFrame:
 
 def station_coordinate_drift(trips: DataFrame, stations: DataFrame, max_offset_m: float = 50.0) -> DataFrame:
     """Catalogue stations whose ride reports sit more than ``max_offset_m`` from the catalogue
-    point. The catalogue is joined by broadcast only when its size is within bounds."""
-    from prepkit.session import bounded_broadcast
-
+    point."""
     reports = _station_reports(trips, with_coords=True, with_names=False)
     reports = reports.where(
         F.col("station_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
         & ~((F.col("lat") == 0.0) & (F.col("lon") == 0.0))
     )
-    catalogue = bounded_broadcast(
-        stations.select("station_id", F.col("latitude").alias("clat"), F.col("longitude").alias("clon")), 1_000_000
-    )
+    catalogue = stations.select("station_id", F.col("latitude").alias("clat"), F.col("longitude").alias("clon"))
     joined = reports.join(catalogue, "station_id").withColumn(
         "offset_m", haversine_metres("lat", "lon", "clat", "clon")
     )

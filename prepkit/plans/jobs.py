@@ -21,6 +21,7 @@ from prepkit.operators import inbox, purchases, rides, text
 from prepkit.sinks.files import (
     save_table_create,
     save_table_replace,
+    write_csv,
     write_csv_single,
     write_parquet_append,
     write_partitions_replace,
@@ -85,14 +86,14 @@ def trips_partitioned_export(spark: SparkSession, trips: DataFrame, output_path:
     """Write de-duplicated rides partitioned by ride date, replacing only the dates written.
     Rides whose start time does not parse go to the default (NULL) partition."""
     d = rides.distinct_trips(trips).withColumn("ride_date", F.to_date(parse_ride_time("starttime")))
-    write_partitions_replace(d.repartition("ride_date"), output_path, ["ride_date"])
+    write_partitions_replace(d.hint("rebalance", "ride_date"), output_path, ["ride_date"])
 
 
 def split_outcome(df: DataFrame, path: str, ok_col: str) -> None:
-    """Write a classified frame once, partitioned by its boolean ``ok_col``: the clean table
-    is the ``ok_col=true`` partition and the quarantine table the ``ok_col=false`` one. A
-    single pass over the input writes both."""
-    df.write.mode("overwrite").partitionBy(ok_col).parquet(path)
+    """Write a classified frame as two tables, ``ok_col=true`` (clean) and ``ok_col=false``
+    (quarantine), under ``path``. Either may be empty and still has its columns."""
+    for value in ("true", "false"):
+        df.where(f"{ok_col} = {value}").drop(ok_col).write.mode("overwrite").parquet(f"{path}/{ok_col}={value}")
 
 
 def trip_validation_quarantine(spark: SparkSession, trips: DataFrame, output_path: str) -> None:
@@ -131,6 +132,7 @@ def main(argv: list[str] | None = None) -> None:
         p.add_argument("output")
     p = sub.add_parser("frequent-customers-csv")
     p.add_argument("input")
+    p.add_argument("output")
     p = sub.add_parser("csv-to-table")
     p.add_argument("input")
     p.add_argument("table")
@@ -150,7 +152,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "trip-distance":
         trip_distance_job(spark, args.input, args.output)
     elif args.job == "frequent-customers-csv":
-        frequent_customers_csv(spark, args.input).show(truncate=False)
+        write_csv(frequent_customers_csv(spark, args.input), args.output)
     elif args.job == "csv-to-table":
         csv_to_table(spark, args.input, args.table)
     elif args.job == "filtered-distances":

@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -90,15 +89,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and the planner shuffles instead.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
@@ -109,17 +99,3 @@ def ensure_dir(path: str) -> str:
 
     storage.make_dirs(path)
     return path
-
-
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` when its scan yields fewer partitions than the cluster runs tasks
-    at once.
-
-    A large input already splits into many partitions and passes through unchanged, so no
-    shuffle is added at scale. A small input stored as one file with one row group would
-    otherwise be tokenized or parsed by a single task; measured on such a table (40k text
-    lines, 8 cores) the extra exchange made bigram counting 2.7x and per-file word counts
-    2.4x faster.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -19,6 +19,7 @@ def write_csv_single(df: DataFrame, path: str, sort_by: Sequence[str], mode: str
         .sortWithinPartitions(*sort_by)
         .write.mode(mode)
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -30,6 +31,7 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     (
         df.write.mode(mode)
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -46,17 +48,17 @@ def write_json_stage(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
-def save_table_create(df: DataFrame, table: str, location: str | None = None, fmt: str = "parquet") -> None:
+def save_table_create(df: DataFrame, table: str, location: str | None = None, fmt: str = "parquet", **options) -> None:
     """Create catalog table ``table``; fails (and leaves it untouched) if it exists."""
-    w = df.write.format(fmt).mode("errorifexists")
+    w = df.write.format(fmt).options(**options).mode("errorifexists")
     if location:
         w = w.option("path", location)
     w.saveAsTable(table)
 
 
-def save_table_replace(df: DataFrame, table: str, location: str | None = None, fmt: str = "parquet") -> None:
+def save_table_replace(df: DataFrame, table: str, location: str | None = None, fmt: str = "parquet", **options) -> None:
     """Replace the rows and schema of catalog table ``table`` (created when missing)."""
-    w = df.write.format(fmt).mode("overwrite")
+    w = df.write.format(fmt).options(**options).mode("overwrite")
     if location:
         w = w.option("path", location)
     w.saveAsTable(table)

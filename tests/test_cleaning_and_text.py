@@ -27,10 +27,10 @@ def test_filter_even_numbers_keeps_zero_and_negatives(spark):
 
 
 def test_remove_null_or_empty_keeps_values_untrimmed(spark):
-    rows = [("Alice",), ("",), (None,), ("Bob",), ("   ",), ("\t",), (" x ",)]
+    rows = [("  ",), ("Noor",), (None,), ("\t",), ("",), (" x ",)]
     df = spark.createDataFrame(rows, "name string")
     assert sorted(r.name for r in cleaning.remove_null_or_empty(df, "name").collect()) == sorted(
-        ["Alice", "Bob", "\t", " x "]
+        ["Noor", "\t", " x "]
     )
 
 
@@ -78,10 +78,10 @@ def test_stopword_lists_that_remove_nothing(spark):
 
 
 def test_top_n_words_tie_break(spark):
-    phrases = ["hello world hello", "the hello a world", "hello other in an side spark"]
+    phrases = ["tram bus tram an", "Bus in ferry tram", "the tram", "bus tram a cab"]
     df = spark.createDataFrame([(p,) for p in phrases], "text string")
     top = text.top_n_words(df, "text", 3)
-    assert [(r.word, r["count"]) for r in top.collect()] == [("hello", 4), ("world", 2), ("other", 1)]
+    assert [(r.word, r["count"]) for r in top.collect()] == [("tram", 5), ("bus", 3), ("cab", 1)]
 
 
 def test_bigrams_never_span_lines(spark):

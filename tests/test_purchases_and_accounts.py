@@ -9,9 +9,9 @@ SCHEMA = "user_id string, purchase_amount bigint"
 
 
 def test_frequent_customers_fixture(spark):
-    rows = [("A", 300), ("A", 250), ("A", 500), ("A", 200), ("B", 500), ("B", 600), ("C", 200)]
+    rows = [("kim", 10), ("lou", 990), ("kim", 700), ("kim", 45), ("lou", 80), ("kim", 246), ("max", 5000)]
     df = spark.createDataFrame(rows, SCHEMA)
-    assert [r.user_id for r in purchases.frequent_customers(df).collect()] == ["A"]
+    assert [r.user_id for r in purchases.frequent_customers(df).collect()] == ["kim"]
 
 
 def test_frequent_customer_thresholds_are_strict(spark):

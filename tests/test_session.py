@@ -1,31 +1,6 @@
-"""Scale guards: scan spreading and size-checked broadcasts."""
+"""Scratch locations."""
 
-from prepkit.session import bounded_broadcast, scratch_path, spread_small_scan
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_small_scan_is_spread_and_large_one_left_alone(spark):
-    target = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread_small_scan(small).rdd.getNumPartitions() == target
-    large = spark.range(0, 1000, 1, target * 2)
-    spread = spread_small_scan(large)
-    assert spread.rdd.getNumPartitions() == target * 2
-    assert "Exchange" not in _plan(spread)
-
-
-def test_broadcast_only_within_the_bound(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in _plan(big.join(bounded_broadcast(small, 100), "k"))
-        assert "BroadcastHashJoin" not in _plan(big.join(bounded_broadcast(big.select("k"), 100), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+from prepkit.session import scratch_path
 
 
 def test_scratch_paths_are_fresh_and_under_the_checkpoint_folder(spark):
