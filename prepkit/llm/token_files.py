@@ -13,22 +13,23 @@ from pyspark.sql import functions as F
 from prepkit.session import write_through
 from prepkit.sources import storage
 
-WIDTH = 4
 
-
-def list_blocks(spark: SparkSession, folder: str, block_ids: int) -> DataFrame:
+def list_blocks(spark: SparkSession, folder: str, block_ids: int, width: int) -> DataFrame:
     """``file, block, begin, size`` for every block of ``block_ids`` ids in the folder's files."""
     system, path = storage.resolve(folder)
     found = system.get_file_info(pafs.FileSelector(path, recursive=True))
-    files = [(f.path[len(path):].lstrip("/"), f.size // WIDTH) for f in found if f.type == pafs.FileType.File and f.size]
+    files = [(f.path[len(path):].lstrip("/"), f.size // width) for f in found if f.type == pafs.FileType.File and f.size >= width]
     table = spark.createDataFrame(files, "file string, ids long")
     block = F.explode(F.expr(f"sequence(0L, (ids - 1) DIV {block_ids})")).alias("block")
     blocks = table.select("file", "ids", block).withColumn("begin", F.col("block") * block_ids)
     return blocks.select("file", "block", "begin", F.least(F.lit(block_ids), F.col("ids") - F.col("begin")).alias("size"))
 
 
-def document_lengths(spark: SparkSession, folder: str, separator: int, block_ids: int = 1 << 24) -> DataFrame:
-    """Tokens of every document in the flat files of unsigned little-endian 32-bit ids in ``folder``.
+def document_lengths(
+    spark: SparkSession, folder: str, separator: int, block_ids: int = 1 << 24, width: int = 2
+) -> DataFrame:
+    """Tokens of every document in the flat files in ``folder``, which hold unsigned
+    little-endian ids of ``width`` bytes.
 
     Tasks search blocks of a file for ``separator`` independently. A prefix scan over one row per
     block then tells each block how many documents ended before it and where the last one did, so
@@ -43,7 +44,7 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, block_ids
         for batch in batches:
             for row in batch.itertuples():
                 with system.open_input_file(f"{root}/{row.file}") as source:
-                    ids = np.frombuffer(source.read_at(row.size * WIDTH, row.begin * WIDTH), dtype="<u4")
+                    ids = np.frombuffer(source.read_at(row.size * width, row.begin * width), dtype=f"<u{width}")
                 ends = row.begin + np.flatnonzero(ids == separator)
                 # The block's own last row, -1, tells where it stops.
                 yield pd.DataFrame({
@@ -51,7 +52,7 @@ def document_lengths(spark: SparkSession, folder: str, separator: int, block_ids
                     "ended": np.append(ends, row.begin + row.size), "start": np.append(np.append(-1, ends + 1)[: len(ends)], -1),
                 })
 
-    blocks = list_blocks(spark, folder, block_ids)
+    blocks = list_blocks(spark, folder, block_ids, width)
     spread = blocks.repartition(F.col("file"), F.col("block"))
     found = write_through(
         spread.mapInPandas(scan, "file string, block long, nth long, ended long, start long"), "token-files"

@@ -78,19 +78,20 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
-def test_token_files_stitch_documents_across_blocks(spark, tmp_path):
+@pytest.mark.parametrize("width", [2, 4])
+def test_token_files_stitch_documents_across_blocks(spark, tmp_path, width):
     rng = np.random.default_rng(9)
     want = {}
     for name, end in (("a.bin", 7), ("b.bin", 1)):
         ids = rng.integers(0, 20, 200, dtype=np.uint32)
         ids[50:90], ids[-1] = 3, end
-        ids.astype("<u4").tofile(tmp_path / name)
+        ids.astype(f"<u{width}").tofile(tmp_path / name)
         cuts = np.flatnonzero(ids == 7)
         starts = [0, *(cuts + 1).tolist()]
         ends = [*cuts.tolist(), *([200] if end != 7 else [])]
         want |= {(name, n): (a, b - a) for n, (a, b) in enumerate(zip(starts, ends))}
     (tmp_path / "empty.bin").touch()
-    found = token_files.document_lengths(spark, str(tmp_path), separator=7, block_ids=16).collect()
+    found = token_files.document_lengths(spark, str(tmp_path), separator=7, block_ids=16, width=width).collect()
     assert {(r.file, r.document): (r.start, r.n_tokens) for r in found} == want and len(found) == len(want)
 
 
