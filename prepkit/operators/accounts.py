@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCOUNT_COLUMNS = ("user_id", "name", "status", "email", "updated_at")
@@ -39,3 +39,13 @@ def current_active_flag(accounts: DataFrame, key: str = "user_id", value: str =
     flag = F.coalesce(F.col("status") == F.lit(value), F.lit(False))
     newest = accounts.groupBy(key).agg(F.max(F.struct("updated_at", flag.alias("a"))).alias("v"))
     return newest.select(key, F.col("v.a").alias("is_active"))
+
+
+def account_history(accounts: DataFrame, key: str = "user_id") -> DataFrame:
+    """Every account version with the time it was valid: from its ``updated_at`` to the user's next
+    one (NULL for the newest). Of several versions at one moment the greatest counts."""
+    versions = accounts.groupBy(key, "updated_at").agg(F.max(version_order()).alias("v"))
+    later = F.lead("updated_at").over(Window.partitionBy(key).orderBy("updated_at"))
+    return versions.select(
+        key, "v.name", "v.status", "v.email", F.col("updated_at").alias("valid_from"), later.alias("valid_to")
+    )

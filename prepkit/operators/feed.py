@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepkit.functions.json import as_record_array, parse_complete_json
-from prepkit.functions.times import epoch_to_ntz
+from prepkit.functions.times import epoch_to_ntz, parse_ride_time
+from prepkit.operators.rides import distinct_trips
 
 STATUS_PATH = "/v2/station_status.json"
 ALERTS_PATH = "/v2/system_alerts.json"
@@ -175,3 +176,55 @@ def station_report_staleness(responses: DataFrame, stale_seconds: int = 600) ->
         F.count_if(F.col("lag") > stale_seconds).alias("stale_reports"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+def dock_utilisation(responses: DataFrame) -> DataFrame:
+    """Per station and hour of the day: status reports, and how many of them show no free docks."""
+    r = station_reports(responses).groupBy("station_id", F.hour("fetched_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("reports"), F.count_if(F.col("docks") == 0).alias("full_reports")
+    )
+    return r.withColumn("full_share", F.col("full_reports") / F.col("reports"))
+
+
+def alert_ride_impact(responses: DataFrame, trips: DataFrame) -> DataFrame:
+    """Per alert: rides that started at one of its stations during one of its windows.
+
+    Windows are cut into days, so that a ride meets only the alerts of its station and day. A ride
+    counts once per alert, however many windows cover it.
+    """
+    windows = alert_station_impacts(responses).where("window_start < window_end").select(
+        "alert_id", "station_id", "window_start", "window_end",
+        F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"))).alias("day"),
+    )
+    rides = distinct_trips(trips, "start_station_id", "starttime").select(
+        "trip_id", F.col("start_station_id").alias("station_id"), parse_ride_time("starttime").alias("ts")
+    ).withColumn("day", F.to_date("ts"))
+    hits = (
+        rides.join(windows, ["station_id", "day"]).where("ts >= window_start and ts < window_end")
+        .select("alert_id", "trip_id").distinct().select("alert_id", F.lit(1).alias("hit"))
+    )
+    alerts = alert_records(responses).select(F.try_variant_get("a", "$.alert_id", "string").alias("alert_id"))
+    rows = hits.unionByName(alerts.distinct().withColumn("hit", F.lit(0)))
+    return rows.groupBy("alert_id").agg(F.sum("hit").alias("rides"))
+
+
+def feed_schema_drift(responses: DataFrame) -> DataFrame:
+    """Every field delivered directly in a feed record, per JSON type, with the number of records
+    and when it was first and last seen."""
+    reports = usable_documents(responses, STATUS_PATH).select(
+        F.lit("station_status").alias("feed"), "fetched_at",
+        F.explode(F.try_variant_get("doc", "$.data.stations", "array<variant>")).alias("r"),
+    )
+    alerts = alert_records(responses).select(F.lit("system_alerts").alias("feed"), "fetched_at", F.col("a").alias("r"))
+    fields = reports.unionByName(alerts).select(
+        "feed", "fetched_at", F.explode(F.try_variant_get("r", "$", "map<string,variant>")).alias("field", "value")
+    )
+    shape = F.schema_of_variant("value")
+    json_type = (
+        F.when(shape.isNull() | (shape == "VOID"), "null")
+        .when(shape == "STRING", "string").when(shape == "BOOLEAN", "boolean")
+        .when(shape.startswith("ARRAY"), "array").when(shape.startswith("OBJECT"), "object").otherwise("number")
+    )
+    return fields.groupBy("feed", "field", json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("records"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepkit.functions.geo import haversine_metres, haversine_miles
-from prepkit.functions.times import parse_ride_time, truncate_to_hour
+from prepkit.functions.times import parse_ride_time, seconds_between, truncate_to_hour
 
 COORDINATES = (
     "start_station_latitude",
@@ -205,6 +205,31 @@ def bike_rebalancing_moves(trips: DataFrame) -> DataFrame:
     )
 
 
+def bike_idle_time(trips: DataFrame) -> DataFrame:
+    """Per ride that has a next ride of the same bike: the station where the bike stood and the
+    seconds until that next ride (negative when the two overlap).
+
+    As in ``bike_rebalancing_moves``, the window covers one bike and day; the last ride of a day
+    takes its successor from the bike's next active day.
+    """
+    d = distinct_trips(trips, "bikeid", "starttime", "stoptime", "end_station_id").select(
+        "trip_id", "bikeid", "end_station_id",
+        parse_ride_time("starttime").alias("ts"), parse_ride_time("stoptime").alias("stopped"),
+    )
+    d = d.where(F.col("ts").isNotNull()).withColumn("day", F.to_date("ts"))
+    ride = F.struct("ts", "trip_id")
+    within = d.withColumn("_next", F.lead(ride).over(Window.partitionBy("bikeid", "day").orderBy("ts", "trip_id")))
+    first = d.groupBy("bikeid", "day").agg(F.min(ride).alias("_first"))
+    carried = first.select(
+        "bikeid", "day", F.lead("_first").over(Window.partitionBy("bikeid").orderBy("day")).alias("_carry")
+    )
+    joined = within.join(carried, ["bikeid", "day"]).withColumn("_next", F.coalesce("_next", "_carry"))
+    return joined.where(F.col("_next").isNotNull()).select(
+        "bikeid", "trip_id", F.col("_next.trip_id").alias("next_trip_id"), F.col("end_station_id").alias("station_id"),
+        seconds_between(F.col("stopped"), F.col("_next.ts")).alias("idle_seconds"),
+    )
+
+
 def implausible_speed_trips(trips: DataFrame, max_mph: float = 25.0) -> DataFrame:
     """Rides whose straight-line miles over reported duration exceed ``max_mph``."""
     d = distinct_trips(trips, "bikeid", "tripduration", *COORDINATES).withColumn("miles", miles())

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from prepkit.operators import accounts, baskets, cleaning, feed, graph, inbox, purchases, rides, text
+from prepkit.operators import (
+    accounts, baskets, cleaning, customers, feed, graph, inbox, purchases, rides, station_history, text,
+)
 from prepkit.session import read_table
 
 
@@ -382,3 +384,68 @@ def station_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     from prepkit.operators import learning
 
     return learning.station_clusters(_t(spark, base_dir, "stations"), _trips(spark, base_dir))
+
+
+def station_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily departures per station expected for the two weeks from 2026-08-18."""
+    from prepkit.operators import learning
+
+    return learning.station_demand_forecast(_trips(spark, base_dir), "2026-08-18")
+
+
+# History and customers ------------------------------------------------------------------
+
+def _as_table(rows: DataFrame, name: str) -> DataFrame:
+    """Save ``rows`` as a catalog table, replacing its contents, and return the table."""
+    from prepkit.session import scratch_path, unique_table_name
+    from prepkit.sinks.files import save_table_replace
+
+    spark, table = rows.sparkSession, unique_table_name(name)
+    save_table_replace(rows, table, scratch_path(spark, name))
+    return spark.table(table)
+
+
+def rides_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed ride table with accounts, distances and the station names of the time."""
+    rows = station_history.ride_table(
+        _trips(spark, base_dir), _t(spark, base_dir, "ride_accounts"), _t(spark, base_dir, "station_changes")
+    )
+    return _as_table(rows, "rides")
+
+
+def customer_table_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per customer from accounts, purchases, baskets and rides."""
+    names = ("user_accounts", "purchases", "baskets", "trips", "ride_accounts")
+    return _as_table(customers.customer_table(*[_t(spark, base_dir, n) for n in names]), "customers")
+
+
+def user_accounts_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return accounts.account_history(_t(spark, base_dir, "user_accounts"))
+
+
+def rider_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.cohort_retention(_t(spark, base_dir, "user_accounts"), _purchases(spark, base_dir))
+
+
+def rider_monthly_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    return customers.rider_monthly_churn(_trips(spark, base_dir), _t(spark, base_dir, "ride_accounts"))
+
+
+def bike_idle_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rides.bike_idle_time(_trips(spark, base_dir))
+
+
+def station_position_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return station_history.station_position_audit(_trips(spark, base_dir), _t(spark, base_dir, "station_changes"))
+
+
+def station_dock_utilisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.dock_utilisation(_responses(spark, base_dir))
+
+
+def alert_ride_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.alert_ride_impact(_responses(spark, base_dir), _trips(spark, base_dir))
+
+
+def feed_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.feed_schema_drift(_responses(spark, base_dir))

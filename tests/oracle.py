@@ -10,7 +10,7 @@ from decimal import Decimal
 
 TABLES = (
     "trips", "stations", "user_accounts", "purchases", "baskets", "text_lines", "inbox_files",
-    "api_responses", "customer", "supplier", "part", "orders", "lineitem", "nation", "region",
+    "api_responses", "ride_accounts", "station_changes", "customer", "supplier", "part", "orders", "lineitem", "nation", "region",
 )
 
 
