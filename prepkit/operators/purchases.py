@@ -54,8 +54,8 @@ def frequent_customers(
 def customer_spend_rank(df: DataFrame, top: int = 100) -> DataFrame:
     """Customers whose competition rank by total spend is at most ``top``.
 
-    The rank cut-off is found with a distributed top-k, so only the qualifying rows (``top``
-    plus ties) reach the final ranking window, never the whole customer table.
+    The rank cut-off is found with a distributed top-k. The ranking window then runs over the
+    different totals above it, ``top`` at most, so customers with equal totals stay spread.
     """
     spent = (
         distinct_purchases(df, "user_id", "purchase_amount")
@@ -66,8 +66,11 @@ def customer_spend_rank(df: DataFrame, top: int = 100) -> DataFrame:
     )
     cutoff = spent.orderBy(F.col("total").desc()).limit(top).select(F.min("total")).scalar()
     leaders = spent.where(F.col("total") >= cutoff)
-    ranked = leaders.withColumn("spend_rank", F.rank().over(Window.orderBy(F.col("total").desc())))
-    return ranked.select("user_id", "total", F.col("spend_rank").cast("int"))
+    above = Window.orderBy(F.col("total").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = leaders.groupBy("total").agg(F.count(F.lit(1)).alias("n")).select(
+        "total", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).alias("spend_rank")
+    )
+    return leaders.join(ranks, "total").select("user_id", "total", F.col("spend_rank").cast("int"))
 
 
 def user_first_purchase(df: DataFrame) -> DataFrame:

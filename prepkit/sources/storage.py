@@ -1,7 +1,7 @@
 """Small file-system helpers over pyarrow's file systems (local, HDFS, S3, GCS URIs).
 
-Only metadata operations live here (listing, moving, markers); file contents are read and
-written by Spark."""
+Tasks may read and write single files by their exact path; the driver only lists, moves and
+writes markers."""
 
 from __future__ import annotations
 
@@ -56,11 +56,16 @@ def move(src: str, dst: str) -> bool:
 
 def write_marker(uri: str, text: str = "") -> None:
     """Write a small marker file atomically (write a temporary name, then rename)."""
+    write_bytes(uri, text.encode("utf-8"))
+
+
+def write_bytes(uri: str, content: bytes) -> None:
+    """Write one file atomically, creating its folder."""
     filesystem, path = resolve(uri)
     filesystem.create_dir(posixpath.dirname(path), recursive=True)
     tmp = path + ".tmp"
     with filesystem.open_output_stream(tmp) as out:
-        out.write(text.encode("utf-8"))
+        out.write(content)
     filesystem.move(tmp, path)
 
 
