@@ -33,24 +33,13 @@ def basket_item_sets(baskets: DataFrame) -> DataFrame:
 def product_pair_counts(baskets: DataFrame) -> DataFrame:
     """Baskets per unordered pair of different products.
 
-    Pairs are generated inside each basket's own (sorted, distinct) item array with array
-    functions, so a basket yields k(k-1)/2 rows for its k items and no join is involved.
+    Each item of a basket's sorted, distinct codes becomes a row with the codes after it, and those
+    then become rows: k(k-1)/2 pairs for k items without a join or an array of all pairs.
     """
-    sets = basket_item_sets(baskets)
-
-    def pairs_of(items):
-        n = F.size(items)
-        return F.flatten(
-            F.transform(
-                items,
-                lambda x, i: F.transform(
-                    F.slice(items, i + 2, F.greatest(n - i - 1, F.lit(0))),
-                    lambda y: F.struct(x.alias("product_a"), y.alias("product_b")),
-                ),
-            )
-        )
-
-    pairs = sets.select(F.explode(pairs_of(F.col("items"))).alias("p")).select("p.*")
+    items = F.col("items")
+    firsts = basket_item_sets(baskets).select(F.posexplode("items").alias("at", "product_a"), items)
+    rest = F.slice(items, F.col("at") + 2, F.size(items))
+    pairs = firsts.select("product_a", F.explode(rest).alias("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets"))
 
 

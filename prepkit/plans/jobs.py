@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from prepkit.functions.text import DEFAULT_STOPWORDS
 from prepkit.functions.times import parse_ride_time
 from prepkit.operators import inbox, purchases, rides, text
+from prepkit.plans.feed_load import api_to_table
+from prepkit.plans.ingest import ingest_and_archive
+from prepkit.plans.merge import merge_accounts, merge_trips
 from prepkit.sinks.files import (
     save_table_create,
     save_table_replace,
@@ -123,40 +126,53 @@ def read_outcome(spark: SparkSession, path: str, valid: bool) -> DataFrame:
     return read_outcomes(spark, path).where(F.col("valid") == valid)
 
 
+def need_lasting_catalog(spark: SparkSession) -> None:
+    """Stop a submitted job whose table would be forgotten when its session ends."""
+    conf = spark.conf
+    if conf.get("spark.sql.catalogImplementation") == "in-memory" and not conf.get("spark.sql.catalog.spark_catalog", ""):
+        raise SystemExit("tables need a lasting catalog, such as --conf spark.sql.catalogImplementation=hive")
+
+
+# Submitted jobs: the arguments of each, and what it runs.
+COMMANDS = {
+    "word-count": (("input", "output"), word_count),
+    "word-count-exclude-stopwords": (("input", "output"), word_count_exclude_stopwords),
+    "stopword-free-table": (("input", "table"), stopword_free_word_count_table),
+    "trip-distance": (("input", "output"), trip_distance_job),
+    "filtered-distances": (("input", "output", "min_miles"), filtered_distances),
+    "frequent-customers-csv": (
+        ("input", "output"), lambda spark, source, out: write_csv(frequent_customers_csv(spark, source), out)
+    ),
+    "csv-to-table": (("input", "table"), csv_to_table),
+    "refresh-alerts": (("url", "stage", "table"), api_to_table),
+    "ingest": (("inbox", "dataset", "archive"), ingest_and_archive),
+    "merge-trips": (
+        ("input", "root", "batch_id"),
+        lambda spark, source, root, batch: merge_trips(spark, root, spark.read.parquet(source), batch),
+    ),
+    "merge-accounts": (
+        ("input", "root", "batch_id"),
+        lambda spark, source, root, batch: merge_accounts(spark, root, spark.read.parquet(source), batch),
+    ),
+}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="prepkit.plans.jobs")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("word-count", "word-count-exclude-stopwords", "trip-distance"):
-        p = sub.add_parser(name)
-        p.add_argument("input")
-        p.add_argument("output")
-    p = sub.add_parser("frequent-customers-csv")
-    p.add_argument("input")
-    p.add_argument("output")
-    p = sub.add_parser("csv-to-table")
-    p.add_argument("input")
-    p.add_argument("table")
-    p = sub.add_parser("filtered-distances")
-    p.add_argument("input")
-    p.add_argument("output")
-    p.add_argument("min_miles", type=float)
+    for name, (arguments, _) in COMMANDS.items():
+        command = sub.add_parser(name)
+        for argument in arguments:
+            command.add_argument(argument, type=float if argument == "min_miles" else str)
     args = parser.parse_args(argv)
 
     from prepkit.session import build_session
 
     spark = build_session(f"prepkit-{args.job}")
-    if args.job == "word-count":
-        word_count(spark, args.input, args.output)
-    elif args.job == "word-count-exclude-stopwords":
-        word_count_exclude_stopwords(spark, args.input, args.output)
-    elif args.job == "trip-distance":
-        trip_distance_job(spark, args.input, args.output)
-    elif args.job == "frequent-customers-csv":
-        write_csv(frequent_customers_csv(spark, args.input), args.output)
-    elif args.job == "csv-to-table":
-        csv_to_table(spark, args.input, args.table)
-    elif args.job == "filtered-distances":
-        filtered_distances(spark, args.input, args.output, args.min_miles)
+    arguments, job = COMMANDS[args.job]
+    if "table" in arguments:
+        need_lasting_catalog(spark)
+    job(spark, *[getattr(args, a) for a in arguments])
 
 
 if __name__ == "__main__":

@@ -4,6 +4,7 @@ import os
 import tempfile
 from datetime import datetime
 
+from prepkit.plans.merge import read_current
 from prepkit.streaming import jobs
 
 PURCHASE_SCHEMA = "purchase_id long, user_id string, purchase_amount long, purchased_at timestamp_ntz, channel string"
@@ -39,7 +40,7 @@ def test_customer_totals_stream_state_survives_restart(spark):
     jobs.customer_totals_stream(spark, src, PURCHASE_SCHEMA, out, ckpt).awaitTermination()
     _drop(spark, [(9, "A", None, t, "web"), (10, "A", 200, t, "web"), (11, None, None, t, None)], PURCHASE_SCHEMA, src)
     jobs.customer_totals_stream(spark, src, PURCHASE_SCHEMA, out, ckpt).awaitTermination()
-    got = {r.user_id: (r.txn_count, r.total_purchase, r.frequent) for r in spark.read.parquet(out).collect()}
+    got = {r.user_id: (r.txn_count, r.total_purchase, r.frequent) for r in read_current(spark, out).collect()}
     assert got == {"A": (5, 1100, True), None: (1, None, False)}
 
 
@@ -50,7 +51,7 @@ def test_word_count_stream_matches_batch_counts(spark):
     jobs.word_count_stream(spark, src, schema, out, ckpt).awaitTermination()
     _drop(spark, [(2, "CAT--cat"), (3, "")], schema, src)
     jobs.word_count_stream(spark, src, schema, out, ckpt).awaitTermination()
-    got = {r.word: r["count"] for r in spark.read.parquet(out).collect()}
+    got = {r.word: r["count"] for r in read_current(spark, out).collect()}
     assert got == {"the": 2, "cat": 3, "hat": 1}
 
 
