@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import json
-
-import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,26 +10,6 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _no_constant(name: str):
-    raise ValueError(f"{name} is not JSON")
-
-
-def _last_keys(text: str | None) -> str | None:
-    try:
-        return None if text is None else json.dumps(json.loads(text, parse_constant=_no_constant))
-    except (ValueError, RecursionError):
-        return None
-
-
-def keep_last_keys(body: Column) -> Column:
-    """``body`` with each object key once, the last value winning; NULL when it is not JSON."""
-    @F.pandas_udf("string")
-    def rewrite(texts: pd.Series) -> pd.Series:
-        return texts.map(_last_keys)
-
-    return rewrite(body)
-
-
 def parse_complete_json(body: str | Column) -> Column:
     """VARIANT of ``body`` when it is exactly one complete JSON value, else NULL.
 
@@ -42,17 +19,16 @@ def parse_complete_json(body: str | Column) -> Column:
     streaming JSON functions that only validate and count, which is cheaper than building two
     more VARIANT values.
 
-    A VARIANT holds each key once, while JSON text may repeat one. Bodies that pass both wrapped
-    checks and still give no VARIANT are rewritten with the last value of each key; all others
-    reach that step as NULL.
+    JSON text may repeat a key in one object; the last value counts. Spark refuses such text unless
+    the session allows it, so this function turns ``spark.sql.variant.allowDuplicateKeys`` on.
     """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     b = _col(body)
     whole = F.try_parse_json(b)
     in_array = F.json_array_length(F.concat(F.lit("["), b, F.lit("]")))
     in_object = F.json_object_keys(F.concat(F.lit('{"v":'), b, F.lit("}")))
-    complete = in_array.isNotNull() & in_object.isNotNull()
-    rewritten = F.try_parse_json(keep_last_keys(F.when(complete & whole.isNull(), b)))
-    return F.when(complete, F.coalesce(whole, rewritten))
+    ok = whole.isNotNull() & in_array.isNotNull() & in_object.isNotNull()
+    return F.when(ok, whole)
 
 
 def as_record_array(doc: str | Column) -> Column:
