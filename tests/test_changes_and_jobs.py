@@ -50,7 +50,7 @@ def test_fetches_of_one_partition_run_in_several_tasks(spark, tmp_path):
 def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     root = str(tmp_path)
     rows = spark.range(200).selectExpr("id as k", "'old' as v").unionByName(spark.sql("select null k, 'old' v"))
-    merge.merge_batch(spark, root, rows, "first", "k")
+    merge.merge_batch(spark, root, rows, "first", "k", buckets=64)
     change = spark.sql("select * from values (5L, 'new'), (null, 'new') t(k, v)")
     merge.merge_batch(spark, root, change, "second", "k")
     assert len(os.listdir(tmp_path / "v=0")) > 20
