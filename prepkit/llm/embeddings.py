@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType
 
 from prepkit.operators.graph import connected_components
 from prepkit.session import write_through
@@ -14,6 +16,10 @@ from prepkit.session import write_through
 CELL = 256
 BLOCK = 1024
 PROBES = 256
+DRAWN = 4096
+ROUNDING = 0.001
+NOTHING = -2.0
+LISTS = "u long, v long, cosine float"
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -36,17 +42,27 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
     return np.stack(vectors.to_numpy())
 
 
-def _edges(ids: np.ndarray, cosine: np.ndarray, k: int, least: float) -> pd.DataFrame:
-    """Each row's ``k`` nearest others, if at least ``least`` near."""
-    np.fill_diagonal(cosine, -2.0)
+@F.pandas_udf(BinaryType())
+def half_precision(vectors: pd.Series) -> pd.Series:
+    """Unit vectors in a quarter of the space; their cosines are off by less than ``ROUNDING``."""
+    return pd.Series([v.astype("<f2").tobytes() for v in vectors], dtype=object)
+
+
+def _cosines(halves) -> np.ndarray:
+    x = np.frombuffer(b"".join(halves), dtype="<f2").reshape(len(halves), -1).astype(np.float32)
+    return x @ x.T
+
+
+def _edges(ids: np.ndarray, cosine: np.ndarray, k: int) -> pd.DataFrame:
+    """Each row's ``k`` nearest others, however far they are."""
+    np.fill_diagonal(cosine, NOTHING)
     k = min(k, len(ids) - 1)
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k > 0 else np.empty((len(ids), 0), dtype=int)
     value = np.take_along_axis(cosine, near, axis=1)
-    row, col = np.nonzero(value >= least)
-    return pd.DataFrame({"u": ids[row], "v": ids[near[row, col]], "cosine": value[row, col]})
+    return pd.DataFrame({"u": np.repeat(ids, near.shape[1]), "v": ids[near].ravel(), "cosine": value.ravel()})
 
 
-def first_neighbours(units: DataFrame, total: int, turn: int, tables: int, k: int, least: float) -> DataFrame:
+def first_neighbours(units: DataFrame, total: int, turn: int, tables: int, k: int) -> DataFrame:
     """Neighbour lists within cells of random hyperplanes, in ``tables`` independent divisions.
 
     A cell's vectors are dealt to blocks of about ``BLOCK`` by a hash, another one in each
@@ -68,69 +84,120 @@ def first_neighbours(units: DataFrame, total: int, turn: int, tables: int, k: in
                 found[row] = key
         return pd.Series(found, dtype=object)
 
-    placed = write_through(units.select("id", "unit", F.explode(cells("unit")).alias("cell")), "embeddings")
+    placed = write_through(units.select("id", "half", F.explode(cells("unit")).alias("cell")), "embeddings")
     blocks = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     dealt = placed.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id", "cell"), "blocks"))
 
     def nearest(cell: pd.DataFrame) -> pd.DataFrame:
-        parts = []
-        for _, rows in cell.groupby(cell["unit"].map(len)):
-            x = _matrix(rows["unit"])
-            parts.append(_edges(rows["id"].to_numpy(), x @ x.T, k, least))
-        return pd.concat(parts)
+        sizes = cell.groupby(cell["half"].map(len))
+        return pd.concat([_edges(rows["id"].to_numpy(), _cosines(rows["half"]), k) for _, rows in sizes])
 
-    return dealt.groupBy("cell", "block").applyInPandas(nearest, "u long, v long, cosine double")
+    return dealt.groupBy("cell", "block").applyInPandas(nearest, LISTS)
 
 
-def shorten(edges: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest distinct neighbours of each vector, over edges in both directions."""
-    both = edges.union(edges.select("v", "u", "cosine")).groupBy("u", "v").agg(F.max("cosine").alias("cosine"))
+def shorten(found: DataFrame, lists: DataFrame | None, k: int) -> DataFrame:
+    """``lists`` with the ``k`` nearest neighbours ``v`` of each vector ``u`` after edges were
+    ``found``; ``fresh`` marks those that were not in its list before."""
+    every = found.select("u", "v", "cosine", F.lit(True).alias("fresh"))
+    if lists is not None:
+        # A neighbour also learns who has just named it.
+        every = every.union(lists.where("fresh").select("v", "u", "cosine", "fresh"))
+        every = every.union(lists.select("u", "v", "cosine", F.lit(False)))
     # Lists are cut in parts first: a vector may be the neighbour of very many.
-    part = both.groupBy("u", F.pmod(F.xxhash64("v"), F.lit(64)).alias("part"))
-    best = lambda c: F.slice(F.sort_array(F.collect_list(c), asc=False), 1, k)
-    parts = part.agg(best(F.struct("cosine", "v")).alias("near"))
-    lists = parts.groupBy("u").agg(F.slice(F.sort_array(F.flatten(F.collect_list("near")), asc=False), 1, k).alias("near"))
-    return lists.select("u", F.explode("near").alias("n")).select("u", "n.v", "n.cosine")
+    every = every.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(16))).repartition("u", "part")
+    both = every.groupBy("u", "part", "v").agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
+    best = lambda c: F.slice(F.sort_array(c, asc=False), 1, k)
+    parts = both.groupBy("u", "part").agg(best(F.collect_list(F.struct("cosine", "v", "fresh"))).alias("near"))
+    nearest = parts.groupBy("u").agg(best(F.flatten(F.collect_list("near"))).alias("near"))
+    return nearest.select("u", F.explode("near").alias("n")).select("u", "n.v", "n.cosine", "n.fresh")
+
 
+def descend(units: DataFrame, lists: DataFrame, k: int, step: int) -> DataFrame:
+    """Compare vectors that share a neighbour, in either direction, if one of the two is fresh to
+    it; edges that are nearer than the last neighbour in the list of ``u``.
 
-def descend(units: DataFrame, lists: DataFrame, least: float) -> DataFrame:
-    """Compare each vector with its neighbours' neighbours; new edges at least ``least`` near."""
-    onward = lists.select(F.col("u").alias("v"), F.col("v").alias("w"))
-    pairs = lists.select("u", "v").join(onward, "v").where("u < w").select("u", "w").distinct()
-    pairs = pairs.join(lists.select("u", F.col("v").alias("w")), ["u", "w"], "left_anti")
-    left, right = units.select(F.col("id").alias("u"), F.col("unit").alias("x")), units.select(F.col("id").alias("w"), F.col("unit").alias("y"))
+    Those around a very popular neighbour meet in blocks, dealt anew in each ``step``.
+    """
+    around = lists.select(F.col("v").alias("centre"), F.col("u").alias("id"), "fresh").union(lists.select("u", "v", "fresh"))
+    centres = around.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.bool_or("fresh").alias("new"))
+    last = lists.groupBy("u").agg(F.when(F.count(F.lit(1)) >= k, F.min("cosine")).otherwise(NOTHING).cast("float").alias("last"))
+    known = units.select("id", "half").join(last.withColumnRenamed("u", "id"), "id")
+    dealt = around.join(centres.where("new"), "centre").withColumn("block", F.pmod(F.xxhash64("id", F.lit(step)), "blocks"))
+    met = dealt.join(known, "id").groupBy("centre", "block").agg(F.collect_list(F.struct("id", "fresh", "last", "half")).alias("m"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            us, vs, cosines = [], [], []
+            for ids, fresh, last_, halves in zip(batch["id"], batch["fresh"], batch["last"], batch["half"]):
+                # Of two vectors that name each other, the fresh entry counts.
+                order = np.argsort(~fresh.astype(bool), kind="stable")
+                ids, first = np.unique(ids[order], return_index=True)
+                at = order[first]
+                new, cosine = fresh[at].astype(bool), _cosines(halves[at])
+                np.fill_diagonal(cosine, NOTHING)
+                a, b = np.nonzero((cosine > last_[at][:, None]) & (new[:, None] | new))
+                us.append(ids[a])
+                vs.append(ids[b])
+                cosines.append(cosine[a, b])
+            if us:
+                yield pd.DataFrame({"u": np.concatenate(us), "v": np.concatenate(vs), "cosine": np.concatenate(cosines)})
+
+    return met.select("m.id", "m.fresh", "m.last", "m.half").mapInPandas(compare, LISTS)
+
+
+def settle(units: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """Neighbour lists after descending until none changes."""
+    step = 0
+    while not lists.where("fresh").isEmpty():
+        lists, step = write_through(shorten(descend(units, lists, k, step), lists, k), "embeddings"), step + 1
+    return lists
+
+
+def true_links(units: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
+    """Edges ``(src, dst)`` of the lists whose cosine, in full precision, reaches ``threshold``."""
+    close = lists.where(F.col("cosine") >= threshold - ROUNDING)
+    close = close.select(F.least("u", "v").alias("src"), F.greatest("u", "v").alias("dst")).distinct()
 
     @F.pandas_udf("double")
     def cosine(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([a @ b if len(a) == len(b) else -1.0 for a, b in zip(x, y)], dtype=float)
+        return pd.Series([a @ b for a, b in zip(x, y)], dtype=float)
 
-    compared = pairs.join(left, "u").join(right, "w").select("u", F.col("w").alias("v"), cosine("x", "y").alias("cosine"))
-    return compared.where(F.col("cosine") >= least)
+    left, right = units.select(F.col("id").alias("src"), F.col("unit").alias("x")), units.select(F.col("id").alias("dst"), F.col("unit").alias("y"))
+    return close.join(left, "src").join(right, "dst").where(cosine("x", "y") >= threshold).select("src", "dst")
 
 
-def missed_share(units: DataFrame, groups: DataFrame, threshold: float) -> float:
-    """Share of the true links of ``PROBES`` vectors, chosen by a hash, that cross groups.
+def missed_share(units: DataFrame, groups: DataFrame, threshold: float, total: int, turn: int) -> float:
+    """Share of a vector's true links that cross groups, averaged over probes that have links.
 
-    The probes meet all vectors by brute force; only counts leave the executors.
+    Probes are drawn by a hash, ``DRAWN`` at a time, until ``PROBES`` of them have links or all
+    vectors were drawn, so vectors of small groups count as much as those of large ones. They
+    meet all vectors by brute force; only counts leave the executors.
     """
-    named = units.join(groups, "id")
-    probes = named.orderBy(F.xxhash64("id")).limit(PROBES).toPandas()
-    sent = units.sparkSession.sparkContext.broadcast(probes)
-
-    def compare(batches):
-        for batch in batches:
-            links = missed = 0
-            for size, rows in batch.groupby(batch["unit"].map(len)):
-                mine = sent.value[sent.value["unit"].map(len) == size]
-                if len(mine):
-                    near = _matrix(rows["unit"]) @ _matrix(mine["unit"]).T >= threshold
-                    near &= rows["id"].to_numpy()[:, None] != mine["id"].to_numpy()
-                    links += int(near.sum())
-                    missed += int((near & (rows["comp"].to_numpy()[:, None] != mine["comp"].to_numpy())).sum())
-            yield pd.DataFrame({"links": [links], "missed": [missed]})
-
-    links, missed = named.mapInPandas(compare, "links long, missed long").agg(F.sum("links"), F.sum("missed")).first()
-    return missed / links if links else 0.0
+    draws = -(-total // DRAWN)
+    named = units.join(groups, "id").select("id", "unit", "comp", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(draws)).alias("draw"))
+    named = write_through(named, "embeddings")
+    shares: list[float] = []
+    for draw in range(draws):
+        sent = units.sparkSession.sparkContext.broadcast(named.where(F.col("draw") == draw).toPandas())
+
+        def compare(batches):
+            for batch in batches:
+                for size, rows in batch.groupby(batch["unit"].map(len)):
+                    mine = sent.value[sent.value["unit"].map(len) == size]
+                    if len(mine):
+                        near = _matrix(rows["unit"]) @ _matrix(mine["unit"]).T >= threshold
+                        near &= rows["id"].to_numpy()[:, None] != mine["id"].to_numpy()
+                        across = near & (rows["comp"].to_numpy()[:, None] != mine["comp"].to_numpy())
+                        found = pd.DataFrame({"id": mine["id"], "links": near.sum(axis=0), "missed": across.sum(axis=0)})
+                        yield found[found["links"] > 0]
+
+        counts = named.mapInPandas(compare, "id long, links long, missed long").groupBy("id")
+        counts = counts.agg((F.sum("missed") / F.sum("links")).alias("share")).toPandas()
+        sent.destroy()
+        shares += counts["share"].tolist()
+        if len(shares) >= PROBES:
+            break
+    return float(np.mean(shares)) if shares else 0.0
 
 
 def count_links(units: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -168,32 +235,30 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """Links between ``vectors(vec_id, embedding)`` whose cosine is at least ``threshold``.
 
-    Neighbour lists start within random cells and improve by comparing neighbours' neighbours.
-    Links connect groups. An audit by brute force then decides whether another turn with new
-    cells follows: at most ``1 - recall`` of the probes' true links may cross groups. A list that
-    is full of links is enlarged to its whole group, in which all links are counted exactly.
+    Neighbour lists start within random cells and improve by comparing neighbours' neighbours
+    until they stop changing. Links connect groups. An audit by brute force then decides whether
+    another turn with new cells follows: of the links of a vector that has any, at most
+    ``1 - recall`` may cross groups on average. Inside a group all links are counted exactly.
 
     One row per input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable) and
     ``kept`` (whether it is its own). Vectors that are null, empty or zero or hold a null or
     non-finite component link with nothing, as do vectors of different length. Equal vectors
     enter the search once and link with each other.
     """
-    least = 2 * threshold - 1.1
     rows = write_through(vectors.select("vec_id", unit_vector("embedding").alias("unit")), "embeddings")
     units = rows.where("unit IS NOT NULL").groupBy("unit").agg(
         F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")
     )
-    units = write_through(units.withColumn("id", F.coalesce("first", F.xxhash64("unit"))), "embeddings")
+    units = units.withColumn("id", F.coalesce("first", F.xxhash64("unit"))).withColumn("half", half_precision("unit"))
+    units = write_through(units, "embeddings")
     total, lists, turn = units.count(), None, 0
     while True:
-        found = first_neighbours(units, total, turn, tables, k, least)
-        lists = write_through(shorten(found if lists is None else lists.union(found), k), "embeddings")
-        better = write_through(lists.union(descend(units, lists, least)), "embeddings")
-        links = better.where(F.col("cosine") >= threshold).select(F.col("u").alias("src"), F.col("v").alias("dst"))
-        groups = write_through(connected_components(links, units), "embeddings")
-        if missed_share(units, groups, threshold) <= 1 - recall:
+        found = first_neighbours(units, total, turn, tables, k)
+        lists = settle(units, write_through(shorten(found, lists, k), "embeddings"), k)
+        groups = write_through(connected_components(true_links(units, lists, threshold), units), "embeddings")
+        if missed_share(units, groups, threshold, total, turn) <= 1 - recall:
             break
-        lists, turn = better, turn + 1
+        turn += 1
     counted = units.join(groups, "id").join(count_links(units, groups, threshold), "id", "left")
     counted = write_through(counted.select("unit", "copies", "comp", F.coalesce("near", F.lit(0)).alias("near")), "embeddings")
     return rows.join(counted, "unit", "left").select(

@@ -78,6 +78,26 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def _groups_of(spark, made):
+    rows = [(i, v.tolist()) for i, v in enumerate(made)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    return {r.vec_id: (r.component_id, r.n_links) for r in found.collect()}
+
+
+def test_lone_pairs_are_found_beside_a_large_group(spark, monkeypatch):
+    # Cells this small part many pairs, as those of a very large table do.
+    monkeypatch.setattr(embeddings, "CELL", 2)
+    rng = np.random.default_rng(8)
+    base, centre = rng.normal(size=(150, 32)), rng.normal(size=32)
+    made = np.concatenate([base, base + rng.normal(size=base.shape) * 0.4, centre + rng.normal(size=(200, 32)) * 0.1])
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    want = components(len(made), lambda i, j: near[i, j])
+    got = _groups_of(spark, made)
+    linked = [i for i in range(len(made)) if near[i].sum() > 1]
+    assert np.mean([got[i] == (want[i], near[i].sum() - 1) for i in linked]) >= 0.99
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_token_files_stitch_documents_across_blocks(spark, tmp_path, width):
     rng = np.random.default_rng(9)
