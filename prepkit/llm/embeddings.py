@@ -19,7 +19,7 @@ PROBES = 256
 DRAWN = 4096
 ROUNDING = 0.001
 NOTHING = -2.0
-LISTS = "u long, v long, cosine float"
+LISTS = "u long, v long, cosine float, beyond boolean"
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
@@ -53,13 +53,14 @@ def _cosines(halves) -> np.ndarray:
     return x @ x.T
 
 
-def _edges(ids: np.ndarray, cosine: np.ndarray, k: int) -> pd.DataFrame:
-    """Each row's ``k`` nearest others, however far they are."""
-    np.fill_diagonal(cosine, NOTHING)
+def _edges(ids: np.ndarray, comp: np.ndarray, cosine: np.ndarray, k: int) -> pd.DataFrame:
+    """Each row's ``k`` nearest others beyond its group, however far they are."""
+    cosine[comp[:, None] == comp] = NOTHING
     k = min(k, len(ids) - 1)
     near = np.argpartition(-cosine, k - 1, axis=1)[:, :k] if k > 0 else np.empty((len(ids), 0), dtype=int)
     value = np.take_along_axis(cosine, near, axis=1)
-    return pd.DataFrame({"u": np.repeat(ids, near.shape[1]), "v": ids[near].ravel(), "cosine": value.ravel()})
+    row, col = np.nonzero(value > NOTHING)
+    return pd.DataFrame({"u": ids[row], "v": ids[near[row, col]], "cosine": value[row, col], "beyond": True})
 
 
 def first_neighbours(units: DataFrame, total: int, turn: int, tables: int, k: int) -> DataFrame:
@@ -84,65 +85,66 @@ def first_neighbours(units: DataFrame, total: int, turn: int, tables: int, k: in
                 found[row] = key
         return pd.Series(found, dtype=object)
 
-    placed = write_through(units.select("id", "half", F.explode(cells("unit")).alias("cell")), "embeddings")
+    placed = write_through(units.select("id", "comp", "half", F.explode(cells("unit")).alias("cell")), "embeddings")
     blocks = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
     dealt = placed.join(blocks, "cell").withColumn("block", F.pmod(F.xxhash64("id", "cell"), "blocks"))
 
     def nearest(cell: pd.DataFrame) -> pd.DataFrame:
         sizes = cell.groupby(cell["half"].map(len))
-        return pd.concat([_edges(rows["id"].to_numpy(), _cosines(rows["half"]), k) for _, rows in sizes])
+        return pd.concat([_edges(rows["id"].to_numpy(), rows["comp"].to_numpy(), _cosines(rows["half"]), k) for _, rows in sizes])
 
     return dealt.groupBy("cell", "block").applyInPandas(nearest, LISTS)
 
 
 def shorten(found: DataFrame, lists: DataFrame | None, k: int) -> DataFrame:
-    """``lists`` with the ``k`` nearest neighbours ``v`` of each vector ``u`` after edges were
-    ``found``; ``fresh`` marks those that were not in its list before."""
-    every = found.select("u", "v", "cosine", F.lit(True).alias("fresh"))
+    """``lists`` with the ``k`` nearest neighbours ``v`` of each vector ``u`` within its group, and
+    as many ``beyond`` it, after edges were ``found``; ``fresh`` marks those not listed before."""
+    every = found.select("u", "v", "cosine", "beyond", F.lit(True).alias("fresh"))
     if lists is not None:
         # A neighbour also learns who has just named it.
-        every = every.union(lists.where("fresh").select("v", "u", "cosine", "fresh"))
-        every = every.union(lists.select("u", "v", "cosine", F.lit(False)))
+        every = every.union(lists.where("fresh").select("v", "u", "cosine", "beyond", "fresh"))
+        every = every.union(lists.select("u", "v", "cosine", "beyond", F.lit(False)))
     # Lists are cut in parts first: a vector may be the neighbour of very many.
     every = every.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(16))).repartition("u", "part")
-    both = every.groupBy("u", "part", "v").agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
+    both = every.groupBy("u", "part", "beyond", "v").agg(F.max("cosine").alias("cosine"), F.bool_and("fresh").alias("fresh"))
     best = lambda c: F.slice(F.sort_array(c, asc=False), 1, k)
-    parts = both.groupBy("u", "part").agg(best(F.collect_list(F.struct("cosine", "v", "fresh"))).alias("near"))
-    nearest = parts.groupBy("u").agg(best(F.flatten(F.collect_list("near"))).alias("near"))
-    return nearest.select("u", F.explode("near").alias("n")).select("u", "n.v", "n.cosine", "n.fresh")
+    parts = both.groupBy("u", "part", "beyond").agg(best(F.collect_list(F.struct("cosine", "v", "fresh"))).alias("near"))
+    nearest = parts.groupBy("u", "beyond").agg(best(F.flatten(F.collect_list("near"))).alias("near"))
+    return nearest.select("u", "beyond", F.explode("near").alias("n")).select("u", "n.v", "n.cosine", "beyond", "n.fresh")
 
 
 def descend(units: DataFrame, lists: DataFrame, k: int, step: int) -> DataFrame:
     """Compare vectors that share a neighbour, in either direction, if one of the two is fresh to
-    it; edges that are nearer than the last neighbour in the list of ``u``.
+    it; edges that are nearer than the last neighbour in that list of ``u``.
 
     Those around a very popular neighbour meet in blocks, dealt anew in each ``step``.
     """
     around = lists.select(F.col("v").alias("centre"), F.col("u").alias("id"), "fresh").union(lists.select("u", "v", "fresh"))
     centres = around.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"), F.bool_or("fresh").alias("new"))
-    last = lists.groupBy("u").agg(F.when(F.count(F.lit(1)) >= k, F.min("cosine")).otherwise(NOTHING).cast("float").alias("last"))
-    known = units.select("id", "half").join(last.withColumnRenamed("u", "id"), "id")
+    end = lambda own: F.when(F.count_if(own) >= k, F.min(F.when(own, F.col("cosine")))).otherwise(NOTHING).cast("float")
+    last = lists.groupBy(F.col("u").alias("id")).agg(end(~F.col("beyond")).alias("within"), end(F.col("beyond")).alias("out"))
+    known = units.select("id", "comp", "half").join(last, "id", "left").fillna(NOTHING, ["within", "out"])
     dealt = around.join(centres.where("new"), "centre").withColumn("block", F.pmod(F.xxhash64("id", F.lit(step)), "blocks"))
-    met = dealt.join(known, "id").groupBy("centre", "block").agg(F.collect_list(F.struct("id", "fresh", "last", "half")).alias("m"))
+    met = dealt.join(known, "id").groupBy("centre", "block").agg(F.collect_list(F.struct("id", "comp", "fresh", "within", "out", "half")).alias("m"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            us, vs, cosines = [], [], []
-            for ids, fresh, last_, halves in zip(batch["id"], batch["fresh"], batch["last"], batch["half"]):
+            found = []
+            for ids, comp, fresh, within, out, halves in zip(*(batch[c] for c in batch.columns)):
                 # Of two vectors that name each other, the fresh entry counts.
                 order = np.argsort(~fresh.astype(bool), kind="stable")
                 ids, first = np.unique(ids[order], return_index=True)
                 at = order[first]
                 new, cosine = fresh[at].astype(bool), _cosines(halves[at])
                 np.fill_diagonal(cosine, NOTHING)
-                a, b = np.nonzero((cosine > last_[at][:, None]) & (new[:, None] | new))
-                us.append(ids[a])
-                vs.append(ids[b])
-                cosines.append(cosine[a, b])
-            if us:
-                yield pd.DataFrame({"u": np.concatenate(us), "v": np.concatenate(vs), "cosine": np.concatenate(cosines)})
+                beyond = comp[at][:, None] != comp[at]
+                last_ = np.where(beyond, out[at][:, None], within[at][:, None])
+                a, b = np.nonzero((cosine > last_) & (new[:, None] | new))
+                found.append((ids[a], ids[b], cosine[a, b], beyond[a, b]))
+            if found:
+                yield pd.DataFrame(dict(zip(("u", "v", "cosine", "beyond"), map(np.concatenate, zip(*found)))))
 
-    return met.select("m.id", "m.fresh", "m.last", "m.half").mapInPandas(compare, LISTS)
+    return met.select("m.id", "m.comp", "m.fresh", "m.within", "m.out", "m.half").mapInPandas(compare, LISTS)
 
 
 def settle(units: DataFrame, lists: DataFrame, k: int) -> DataFrame:
@@ -166,6 +168,16 @@ def true_links(units: DataFrame, lists: DataFrame, threshold: float) -> DataFram
     return close.join(left, "src").join(right, "dst").where(cosine("x", "y") >= threshold).select("src", "dst")
 
 
+def regroup(lists: DataFrame, groups: DataFrame, k: int) -> DataFrame:
+    """``lists`` with ``beyond`` as the new ``groups`` have it. ``full`` marks vectors whose ``k``
+    neighbours beyond the old group all joined the new one: others may follow, so the entries
+    are fresh again."""
+    named = lists.join(groups.toDF("u", "mine"), "u").join(groups.toDF("v", "theirs"), "v")
+    named = named.withColumn("now", F.col("mine") != F.col("theirs"))
+    full = named.groupBy("u").agg(((F.count_if("beyond") >= k) & ~F.bool_or("now")).alias("full"))
+    return named.join(full, "u").select("u", "v", "cosine", F.col("now").alias("beyond"), F.col("full").alias("fresh"))
+
+
 def missed_share(units: DataFrame, groups: DataFrame, threshold: float, total: int, turn: int) -> float:
     """Share of a vector's true links that cross groups, averaged over probes that have links.
 
@@ -236,7 +248,9 @@ def near_duplicate_vectors(
     """Links between ``vectors(vec_id, embedding)`` whose cosine is at least ``threshold``.
 
     Neighbour lists start within random cells and improve by comparing neighbours' neighbours
-    until they stop changing. Links connect groups. An audit by brute force then decides whether
+    until they stop changing. Links connect groups. While a vector's whole list beyond its group
+    turns out to be links, the search goes on for further ones beyond the larger group, until the
+    last neighbour of every list is no link. An audit by brute force then decides whether
     another turn with new cells follows: of the links of a vector that has any, at most
     ``1 - recall`` may cross groups on average. Inside a group all links are counted exactly.
 
@@ -252,11 +266,15 @@ def near_duplicate_vectors(
     units = units.withColumn("id", F.coalesce("first", F.xxhash64("unit"))).withColumn("half", half_precision("unit"))
     units = write_through(units, "embeddings")
     total, lists, turn = units.count(), None, 0
+    groups = units.select("id", F.col("id").alias("comp"))
     while True:
-        found = first_neighbours(units, total, turn, tables, k)
-        lists = settle(units, write_through(shorten(found, lists, k), "embeddings"), k)
-        groups = write_through(connected_components(true_links(units, lists, threshold), units), "embeddings")
-        if missed_share(units, groups, threshold, total, turn) <= 1 - recall:
+        placed = write_through(units.join(groups, "id"), "embeddings")
+        found = first_neighbours(placed, total, turn, tables, k)
+        lists = settle(placed, write_through(shorten(found, lists, k), "embeddings"), k)
+        links = true_links(units, lists, threshold).union(groups.where("id <> comp").toDF("src", "dst"))
+        groups = write_through(connected_components(links, units), "embeddings")
+        lists = write_through(regroup(lists, groups, k), "embeddings")
+        if lists.where("fresh").isEmpty() and missed_share(units, groups, threshold, total, turn) <= 1 - recall:
             break
         turn += 1
     counted = units.join(groups, "id").join(count_links(units, groups, threshold), "id", "left")

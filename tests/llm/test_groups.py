@@ -98,6 +98,17 @@ def test_lone_pairs_are_found_beside_a_large_group(spark, monkeypatch):
     assert np.mean([got[i] == (want[i], near[i].sum() - 1) for i in linked]) >= 0.99
 
 
+def test_tight_clumps_link_although_their_lists_are_full(spark):
+    rng = np.random.default_rng(6)
+    one, two, *rest = np.linalg.qr(rng.normal(size=(64, 64)))[0]
+    other = 0.93 * one + np.sqrt(1 - 0.93**2) * two
+    made = np.concatenate([c + rng.normal(size=(15, 64)) * 0.01 for c in (one, other)] + [np.array(rest)])
+    unit = made / np.linalg.norm(made, axis=1)[:, None]
+    near = unit @ unit.T >= 0.9
+    assert near[:15, 15:30].any()
+    assert _groups_of(spark, made) == {i: (0 if i < 30 else i, near[i].sum() - 1) for i in range(len(made))}
+
+
 @pytest.mark.parametrize("width", [2, 4])
 def test_token_files_stitch_documents_across_blocks(spark, tmp_path, width):
     rng = np.random.default_rng(9)
