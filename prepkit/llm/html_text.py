@@ -15,9 +15,8 @@ MARKUP = re.compile(
     r"""|<(?P<close>/?)(?P<tag>[A-Za-z][^\s/>]*+)(?P<attributes>(?:[^>"']++|"[^"]*+"|'[^']*+')*+)>"""
     r"""|<(?P<close2>/?)(?P<tag2>[A-Za-z][^\s/>]*+)[^>]*+>""", re.DOTALL
 )
-HIDDEN_BY = re.compile(
-    r"""(?:^|\s)hidden(?=[\s=/]|$)|\sstyle\s*=\s*["'][^"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE
-)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"']\S*))?""")
+HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.IGNORECASE)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "template"}
 UNSEEN = {"head", "script", "style", "title", "noscript", "iframe", "template", "datalist", "object"}
@@ -46,6 +45,14 @@ class Element:
         self.tag, self.hidden, self.children = tag, hidden, []
 
 
+def hides(attributes: str) -> bool:
+    """Whether an attribute named ``hidden`` or the value of ``style`` hides the element."""
+    for name, value in ATTRIBUTE.findall(attributes):
+        if name.lower() == "hidden" or name.lower() == "style" and HIDING_STYLE.search(unescape(value.strip("\"'"))):
+            return True
+    return False
+
+
 def _end(open_: list[Element], tags: set[str], within: set[str]) -> None:
     for depth in range(len(open_) - 1, 0, -1):
         if open_[depth].tag in tags:
@@ -76,7 +83,7 @@ def build_tree(html: str) -> Element:
         elif tag in BLOCKS:
             _end(open_, {"p"}, SCOPES)
             _end(open_, {"head"}, SCOPES)
-        element = Element(tag, tag in UNSEEN or bool(HIDDEN_BY.search(found["attributes"] or "")))
+        element = Element(tag, tag in UNSEEN or hides(found["attributes"] or ""))
         open_[-1].children.append(element)
         if tag in RAW:
             end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(html, at)
