@@ -18,12 +18,16 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DIGIT = re.compile(r"[0-9]")
+# What a line or word needs to be tagged; every known form of credential has one of these.
+TELLING = re.compile(r"[0-9=]|[A-Za-z]{16}")
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "array<struct<kind:string,start:long,end:long>>"
 
 # Forms of credentials that mark training examples: cloud key ids, assigned passwords and
 # quoted 40-digit hexadecimal keys.
 KNOWN_SECRETS = r"AKIA[0-9A-Z]{16}|password=\S+|\"[0-9a-f]{40}\""
+KNOWN = re.compile(KNOWN_SECRETS, re.ASCII)
+QUOTES = "\"'.,;"
 
 Span = tuple[str, int, int]
 
@@ -53,10 +57,10 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def _tagged_words(text: str) -> Iterator[tuple[list[str], list[int]]]:
-    """Words and their starts, for each line with a digit: credentials without one are left."""
+    """Words and their starts, for each line that may hold a credential."""
     start = 0
     for line in text.split("\n"):
-        if DIGIT.search(line):
+        if TELLING.search(line):
             words = [(m[0], start + m.start()) for m in WORD.finditer(line)]
             yield [w for w, _ in words], [at for _, at in words]
         start += len(line) + 1
@@ -75,18 +79,28 @@ def learn(examples: pd.DataFrame) -> crf.Model:
 
 
 def secret_spans(model: crf.Model, texts: list[str]) -> list[list[Span]]:
-    """Credentials that the model tags in each text, without quotes around them."""
+    """Credentials in each text, without quotes around them: those that the model tags, and those
+    of a known form that it leaves."""
     found: list[list[Span]] = [[] for _ in texts]
-    lines = [(i, words, starts) for i, text in enumerate(texts) if DIGIT.search(text) for words, starts in _tagged_words(text)]
+    lines = [(i, words, starts) for i, text in enumerate(texts) for words, starts in _tagged_words(text)]
     for (i, words, starts), tags in zip(lines, crf.decode(model, [crf.features(words) for _, words, _ in lines])):
         for word, at, tag in zip(words, starts, tags.tolist()):
             if tag == crf.INSIDE and found[i] and found[i][-1][2] < at:
                 found[i][-1] = (*found[i][-1][:2], at + len(word))
             elif tag != crf.OUTSIDE:
-                bare = word.strip("\"'.,;")
-                if DIGIT.search(bare):
+                bare = word.strip(QUOTES)
+                if TELLING.search(bare):
                     begin = at + word.index(bare)
                     found[i].append(("secret", begin, begin + len(bare)))
+    for spans, text in zip(found, texts):
+        tagged = [(a, b) for _, a, b in spans]
+        for m in KNOWN.finditer(text):
+            bare = m[0].strip(QUOTES)
+            begin = m.start() + m[0].index(bare)
+            after = bisect_left(tagged, (begin + len(bare), -1))
+            if after == 0 or tagged[after - 1][1] <= begin:
+                spans.append(("secret", begin, begin + len(bare)))
+        spans.sort(key=lambda s: s[1])
     return found
 
 
@@ -107,9 +121,9 @@ def all_spans(model: crf.Model, texts: list[str]) -> list[list[Span]]:
 
 def credential_examples(docs: DataFrame, sample: int = 1000) -> pd.DataFrame:
     """Training lines from ``docs(text)``: at most ``sample`` with a credential of a known form
-    and as many others with a digit, chosen by a hash of the line."""
-    lines = docs.where("text rlike '[0-9]'").select(F.explode(F.split("text", "\n")).alias("text"))
-    lines = lines.where("text rlike '[0-9]' AND length(text) <= 2000")
+    and as many others that may hold one, chosen by a hash of the line."""
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("text"))
+    lines = lines.where(F.col("text").rlike(TELLING.pattern) & (F.length("text") <= 2000))
     marked = lines.withColumn("secrets", F.regexp_extract_all("text", F.lit(KNOWN_SECRETS), F.lit(0)))
     some = lambda rows: rows.orderBy(F.xxhash64("text"), "text").limit(sample)
     return some(marked.where("size(secrets) > 0")).union(some(marked.where("size(secrets) = 0"))).toPandas()
