@@ -167,24 +167,31 @@ def _node_numbers(rows: pd.DataFrame) -> np.ndarray:
     return np.concatenate(([0], np.cumsum((mask[1:] != mask[:-1]) | (pattern[1:] != pattern[:-1]))))
 
 
-def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
-    """Group ``docs(doc_id, text)`` whose fingerprints link at ``bits`` or fewer differing bits.
-
-    One row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the
-    smallest document id reachable by links. Null and empty texts have fingerprint zero and link
-    like others. A null id is no component's smallest id unless its component has no other.
-    Copies share a fingerprint, which enters the index once.
-    """
+def _grouped(docs: DataFrame, words: int, bits: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's id, ``text_key`` and fingerprint ``code``, and for each code its component
+    ``comp`` and the smallest id ``first``."""
     simhash = F.pandas_udf(
         lambda texts: pd.Series([_signed(fingerprint(t, words)) for t in texts], dtype="int64"), LongType()
     )
-    prints = write_through(docs.select("doc_id", simhash("text").alias("code")), "simhash")
+    prints = docs.select("doc_id", F.xxhash64("text").alias("text_key"), simhash("text").alias("code"))
+    prints = write_through(prints, "simhash")
     distinct = write_through(prints.groupBy("code").agg(F.min("doc_id").alias("first")), "simhash")
     links = write_through(fingerprint_links(distinct.select("code"), bits), "simhash")
     linked = links.select(F.col("src").alias("id")).union(links.select("dst"))
     groups = connected_components(links, linked).withColumnRenamed("id", "code")
     named = distinct.join(groups, "code", "left").withColumn("comp", F.coalesce("comp", "code"))
-    named = write_through(named, "simhash")
+    return prints, write_through(named, "simhash")
+
+
+def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
+    """Group ``docs(doc_id, text)`` whose fingerprints link at ``bits`` or fewer differing bits.
+
+    One row per input row: ``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the
+    smallest document id reachable by links. Null and empty texts have fingerprint zero and link
+    like others. A null id is no component's smallest id unless its component has no other.
+    Copies share a fingerprint, which enters the index once.
+    """
+    prints, named = _grouped(docs, words, bits)
     smallest = write_through(named.groupBy("comp").agg(F.min("first").alias("component_id")), "simhash")
     of_code = write_through(named.join(smallest, "comp").select("code", "component_id"), "simhash")
     return prints.join(of_code, "code").select(
@@ -195,9 +202,12 @@ def near_duplicates(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame
 def keep_first(docs: DataFrame, words: int = 3, bits: int = 2) -> DataFrame:
     """``docs`` with one document of each group: the one with the smallest id.
 
-    Rows that share an id count as one document; the first of them stays.
+    A document is known by its id and its text, so different texts with the same id, or without
+    one, are told apart. A null id comes after all others.
     """
-    found = near_duplicates(docs, words, bits)
-    firsts = found.where("doc_id <=> component_id").select("doc_id").distinct()
-    mine = docs.alias("d").join(firsts.alias("f"), F.expr("d.doc_id <=> f.doc_id"), "left_semi")
-    return mine.dropDuplicates(["doc_id"])
+    prints, named = _grouped(docs, words, bits)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    firsts = prints.join(named.select("code", "comp"), "code").groupBy("comp").agg(F.min(order).alias("first"))
+    firsts = write_through(firsts.select("first.doc_id", "first.text_key"), "simhash")
+    same = F.expr("d.doc_id <=> f.doc_id AND xxhash64(d.text) = f.text_key")
+    return docs.alias("d").join(firsts.alias("f"), same, "left_semi").dropDuplicates(["doc_id", "text"])

@@ -78,6 +78,15 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i, _ in odd)
 
 
+def test_texts_that_share_an_id_or_have_none_stay_apart(spark):
+    shared = "this line is found in every one of the documents"
+    made = [(i, f"{k} alone has the first line {k * 9}\n{shared}\nand {k * 7} ends the text {k * 5}") for i, k in zip((None, None, None, 5, 5), "abcde")]
+    docs = spark.createDataFrame(made, "doc_id long, text string")
+    left = [r.text for r in lines.drop_repeated_lines(docs).collect()]
+    assert sum(shared in t for t in left) == 1 and all(sum(k * 7 in t for t in left) == 1 for k in "abcde")
+    assert sorted(r.text for r in simhash.keep_first(docs.union(docs)).collect()) == sorted(t for _, t in made)
+
+
 def _groups_of(spark, made):
     rows = [(i, v.tolist()) for i, v in enumerate(made)]
     found = embeddings.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
