@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 from weakref import proxy
 
@@ -24,21 +24,33 @@ CACHED = 150_000
 LONGEST_CACHED = 24
 FEW = 64
 NEVER = 1 << 31
-STRETCH = 32
+ALL_BITS = (1 << 64) - 1
+SHIFT, MIX = 32, 0xD6E8FEB86659FD93
+BY_PLACE, BY_PIECE, BY_PART = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9
+
+
+def _mix(key):
+    """Spread a 64-bit key, a number or an array, over all 64 bits."""
+    key = (key ^ key >> SHIFT) * MIX & ALL_BITS
+    return key ^ key >> SHIFT
 
 
 class _Cuts(dict):
-    """Ids, as 32-bit integers, of the chunks that one variant has cut."""
+    """For each chunk, its ids without dropout, as 32-bit integers, and the keys of the merges that
+    lead there, as 64-bit ones."""
 
-    def __init__(self, coder: PieceCoder, variant: int):
+    def __init__(self, coder: PieceCoder):
         # Without a cycle, a task's cache is freed as soon as the task ends.
-        self.coder, self.variant = proxy(coder), variant
+        self.coder = proxy(coder)
 
-    def __missing__(self, chunk: str) -> bytes:
+    def __missing__(self, chunk: str) -> tuple[bytes, bytes]:
         if chunk[-1] in self.coder.stops and chunk[-2:-1].isalpha():
-            found = self[chunk[:-1]] + self[chunk[-1]]
+            (ids, keys), (last, _) = self[chunk[:-1]], self[chunk[-1]]
+            found = ids + last, keys
         else:
-            found = array("i", self.coder.segment(chunk, self.variant)).tobytes()
+            keys = array("Q")
+            ids = self.coder.segment(chunk, lambda key: keys.append(key))
+            found = array("i", ids).tobytes(), keys.tobytes()
         if len(chunk) <= LONGEST_CACHED:
             if len(self) >= CACHED:
                 self.clear()
@@ -49,13 +61,13 @@ class _Cuts(dict):
 class PieceCoder:
     """Encodes and decodes with the merges of a byte-fallback BPE model.
 
-    ``dropout`` is the chance that a merge is skipped. There are ``variants`` ways to skip: a
-    hash of the seed and the variant's number decides for each piece whether that variant may
-    merge two parts into it. Each stretch of words takes a variant by a hash of its document and position,
-    so the same word is cut in several ways while equal input always gives equal ids.
+    ``dropout`` is the chance that a merge is skipped when its turn comes. A hash of the seed, the
+    document, the position and the two parts decides, so each occurrence of a word is cut in its
+    own way while equal input always gives equal ids. A word's cut without dropout is remembered
+    with its merges; only where one of these is skipped, the word is cut anew.
     """
 
-    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 1, variants: int = 2):
+    def __init__(self, model: bytes, dropout: float = 0.1, seed: int = 1):
         processor = SentencePieceProcessor(model_proto=model)
         size = processor.get_piece_size()
         self.ids = {
@@ -69,32 +81,35 @@ class PieceCoder:
         for value, i in self.bytes.items():
             self.spelled[i] = bytes([value])
         order = sorted((p for p in self.ids if len(p) > 1), key=lambda p: (-processor.get_score(self.ids[p]), self.ids[p]))
-        self.merges = [
-            {p: rank for rank, p in enumerate(order) if xxh64_intdigest(p.encode(), seed * variants + v) >= dropout * 2**64}
-            for v in range(variants)
-        ]
+        self.ranks = {p: rank for rank, p in enumerate(order)}
         # Marks that no piece holds after a letter: a word and its mark are cut apart.
         self.stops = {c for c in ".,;:!?" if not any(a.isalpha() and b == c for p in self.ids for a, b in zip(p, p[1:]))}
-        self.seed, self.known = seed, [_Cuts(self, v) for v in range(variants)]
+        self.seed, self.least, self.known = seed, min(int(dropout * 2**64), ALL_BITS), _Cuts(self)
+
+    def segment(self, chunk: str, skips: Callable[[int], object]) -> list[int]:
+        """Merge the best-ranked neighbours, leftmost first, until none is left to merge.
 
-    def segment(self, chunk: str, variant: int) -> list[int]:
-        """Merge the best-ranked neighbours, leftmost first, until none is left to merge."""
+        ``skips`` is asked for each merge, by a key of its place in the chunk and its two parts.
+        """
         merge = self.merge_few if len(chunk) <= FEW else self.merge_many
         ids = []
-        for part in merge(chunk, self.merges[variant].get):
+        for part in merge(chunk, self.ranks.get, skips):
             found = self.ids.get(part)
             ids += [self.bytes[b] for b in part.encode("utf-8")] if found is None else [found]
         return ids
 
     @staticmethod
-    def merge_few(chunk: str, rank_of) -> list[str]:
+    def merge_few(chunk: str, rank_of, skips) -> list[str]:
         """For a word, whose agenda is a short list of ranks, faster than a heap."""
-        parts = list(chunk)
+        parts, starts = list(chunk), list(range(len(chunk)))
         agenda = [rank_of(a + b, NEVER) for a, b in zip(parts, parts[1:])]
         while agenda and (best := min(agenda)) < NEVER:
             at = agenda.index(best)
+            if skips(starts[at + 1] * BY_PLACE + best * BY_PIECE + len(parts[at]) * BY_PART & ALL_BITS):
+                agenda[at] = NEVER
+                continue
             parts[at] += parts.pop(at + 1)
-            del agenda[at]
+            del agenda[at], starts[at + 1]
             if at < len(agenda):
                 agenda[at] = rank_of(parts[at] + parts[at + 1], NEVER)
             if at:
@@ -102,7 +117,7 @@ class PieceCoder:
         return parts
 
     @staticmethod
-    def merge_many(chunk: str, rank_of) -> list[str]:
+    def merge_many(chunk: str, rank_of, skips) -> list[str]:
         """For text without blanks, with the agenda in a heap: its time grows with n log n."""
         parts, end = list(chunk), len(chunk)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -115,6 +130,8 @@ class PieceCoder:
             right = after[left]
             if right >= end or rank_of(parts[left] + parts[right]) != best >> 32:
                 continue
+            if skips(right * BY_PLACE + (best >> 32) * BY_PIECE + len(parts[left]) * BY_PART & ALL_BITS):
+                continue
             parts[left] += parts[right]
             parts[right] = ""
             after[left], after[right] = after[right], end
@@ -131,10 +148,16 @@ class PieceCoder:
         if not text:
             return np.empty(0, dtype=np.int32)
         chunks = CHUNK.findall(BLANK + text.replace(" ", BLANK))
-        ids = []
-        for at in range(0, len(chunks), STRETCH):
-            variant = xxh64_intdigest(f"{document} {at}", self.seed) % len(self.known)
-            ids += map(self.known[variant].__getitem__, chunks[at:at + STRETCH])
+        ids, keys = map(list, zip(*map(self.known.__getitem__, chunks)))
+        if self.least:
+            lengths = np.fromiter(map(len, chunks), dtype=np.uint64, count=len(chunks))
+            places = (np.cumsum(lengths) - lengths) * np.uint64(BY_PLACE) + np.uint64(xxh64_intdigest(f"{document}", self.seed))
+            of = np.repeat(np.arange(len(chunks)), np.fromiter(map(len, keys), dtype=np.int64, count=len(keys)) // 8)
+            skipped = _mix(np.frombuffer(b"".join(keys), dtype=np.uint64) + places[of]) < self.least
+            for i in np.unique(of[skipped]).tolist():
+                place = int(places[i])
+                cut = self.segment(chunks[i], lambda key: _mix(key + place & ALL_BITS) < self.least)
+                ids[i] = array("i", cut).tobytes()
         return np.frombuffer(b"".join(ids), dtype=np.int32)
 
     def decode(self, ids) -> str:

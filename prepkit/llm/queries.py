@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prepkit.llm import embeddings, html_text, importance, lines, packing, personal_data, pieces, quality, simhash
 from prepkit.session import read_table
@@ -44,8 +45,10 @@ def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    """SentencePiece ids of every document, cut with merge dropout."""
-    return pieces.encode_pieces(read_table(spark, base_dir, "documents"))
+    """SentencePiece ids of every document, cut with merge dropout, and a digest of the text that
+    they decode to."""
+    decoded = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, base_dir, "documents")))
+    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("text_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
