@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepkit.llm import embeddings, html_text, importance, lines, packing, personal_data, pieces, quality, simhash
+from prepkit.llm import (
+    embeddings, html_text, importance, lines, mixing, packing, personal_data, pieces, quality, search, simhash,
+    target_sample,
+)
 from prepkit.session import read_table
 
 BASE_KINDS = "('email', 'ip', 'card', 'phone')"
@@ -67,3 +70,19 @@ def embedding_links(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The pieces of all documents in training sequences of at most 1024 token ids."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def search_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item."""
+    return search.search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark texts, and its rank if it is drawn."""
+    docs, target = read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark")
+    return target_sample.draw_like_target(docs, target)
+
+
+def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources at weights 1, 2 and 3 takes."""
+    return mixing.mix_sources(read_table(spark, base_dir, "documents")).drop("source")
