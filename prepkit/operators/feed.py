@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.json import as_record_array, parse_complete_json
 from prepkit.functions.times import epoch_to_ntz, parse_ride_time
+from prepkit.operators.nearest import nearest
 from prepkit.operators.rides import distinct_trips
+from prepkit.operators.timelines import as_of_join
 
 STATUS_PATH = "/v2/station_status.json"
 ALERTS_PATH = "/v2/system_alerts.json"
@@ -39,11 +41,12 @@ def usable_documents(responses: DataFrame, url_part: str) -> DataFrame:
     return r.withColumn("doc", parse_complete_json("body")).where(F.col("doc").isNotNull())
 
 
-def station_reports(responses: DataFrame) -> DataFrame:
-    """One typed row per element of ``data.stations`` of every usable status page."""
+def station_reports(responses: DataFrame, with_place: bool = False) -> DataFrame:
+    """One typed row per element of ``data.stations`` of every usable status page;
+    ``with_place`` adds the element's ``place`` in its page."""
     docs = usable_documents(responses, STATUS_PATH)
     stations = F.try_variant_get("doc", "$.data.stations", "array<variant>")
-    rows = docs.select("response_id", "fetched_at", F.explode(stations).alias("s"))
+    rows = docs.select("response_id", "fetched_at", F.posexplode(stations).alias("place", "s"))
 
     def get(path: str, typ: str) -> F.Column:
         return F.try_variant_get("s", path, typ)
@@ -67,6 +70,7 @@ def station_reports(responses: DataFrame) -> DataFrame:
         (get("$.is_renting", "bigint") == 1).alias("is_renting"),
         epoch_to_ntz(get("$.last_reported", "bigint")).alias("last_reported"),
         ebikes.alias("ebikes"),
+        *(["place"] if with_place else []),
     )
 
 
@@ -178,6 +182,40 @@ def station_report_staleness(responses: DataFrame, stale_seconds: int = 600) ->
     )
 
 
+def ride_start_availability(trips: DataFrame, responses: DataFrame) -> DataFrame:
+    """Per ride whose start time parses: the bikes in its start station's latest report at or before
+    the start, and when that was reported. Null without such a report or without a start station."""
+    starts = distinct_trips(trips, "start_station_id", "starttime").select(
+        "trip_id", "start_station_id", parse_ride_time("starttime").alias("started_at")
+    )
+    reports = station_reports(responses, with_place=True).select(
+        "station_id", "last_reported", "fetched_at", "response_id", "place", "bikes"
+    )
+    matched = as_of_join(
+        starts, reports, ("start_station_id", "station_id"), ("started_at", "last_reported"),
+        newest_by=("fetched_at", "response_id", "place"),
+    )
+    return matched.select(
+        "trip_id", "start_station_id", F.col("match.last_reported").alias("reported_at"), F.col("match.bikes").alias("bikes")
+    )
+
+
+def full_station_alternatives(stations: DataFrame, responses: DataFrame, k: int = 3) -> DataFrame:
+    """For every active station whose latest report shows no free docks: the ``k`` nearest active
+    stations whose latest report shows some, ties by smaller id."""
+    newest = ("last_reported", "fetched_at", "response_id", "place")
+    reports = station_reports(responses, with_place=True).groupBy("station_id").agg(
+        F.max(F.struct(*newest, "docks")).alias("latest")
+    )
+    active = stations.where("status = 'active'").select("station_id", "latitude", "longitude")
+    now = active.join(reports, "station_id").withColumn("docks", F.col("latest.docks")).drop("latest")
+    free = now.where("docks > 0").withColumnRenamed("station_id", "free_station_id")
+    found = nearest(now.where("docks = 0").drop("docks"), free, "station_id", "free_station_id", k)
+    return found.join(free.select("free_station_id", "docks"), "free_station_id").select(
+        "station_id", "rank", "free_station_id", "docks", "metres"
+    )
+
+
 def dock_utilisation(responses: DataFrame) -> DataFrame:
     """Per station and hour of the day: status reports, and how many of them show no free docks."""
     r = station_reports(responses).groupBy("station_id", F.hour("fetched_at").alias("hour")).agg(

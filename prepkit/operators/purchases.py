@@ -135,6 +135,33 @@ def late_arrivals(
     )
 
 
+def purchase_sessions(df: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Visits of each customer: purchases that follow each other by less than ``gap``.
+
+    Session windows run per customer and day, so the purchases of a busy account spread over its
+    days. Visits that midnight cut in two are joined afterwards, from one row per visit; an account has
+    no more visits than its time span has gaps.
+    """
+    uid = normalise_user_id("user_id").alias("user_id")
+    rows = distinct_purchases(df, "user_id", "purchased_at", "purchase_amount").select(
+        uid, "purchased_at", "purchase_amount"
+    ).where(F.col("user_id").isNotNull())
+    # A session window also takes in a row that stands exactly one gap after the last.
+    window = F.session_window("purchased_at", F.lit(f"{gap} -1 microseconds"))
+    parts = rows.groupBy("user_id", F.to_date("purchased_at").alias("day"), window).agg(
+        F.min("purchased_at").alias("started_at"), F.max("purchased_at").alias("ended_at"),
+        F.count(F.lit(1)).alias("purchases"), F.sum("purchase_amount").alias("amount_total"),
+    )
+    in_order = Window.partitionBy("user_id").orderBy("started_at")
+    follows = F.col("started_at") < F.lag("ended_at").over(in_order) + F.expr(f"INTERVAL '{gap}'")
+    numbered = parts.withColumn("new", F.when(follows, 0).otherwise(1)).withColumn("visit", F.sum("new").over(in_order))
+    return numbered.groupBy("user_id", "visit").agg(
+        F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+        F.sum("purchases").alias("purchases"),
+        F.coalesce(F.sum("amount_total"), F.lit(0)).cast("bigint").alias("amount_total"),
+    ).drop("visit")
+
+
 def validate_purchases(df: DataFrame) -> DataFrame:
     """One row per purchase id with the normalised id and the first failing check."""
     uid = normalise_user_id("user_id")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from prepkit.functions.geo import haversine_metres, haversine_miles
 from prepkit.functions.times import parse_ride_time, seconds_between, truncate_to_hour
+from prepkit.operators.timelines import daily_peaks
 
 COORDINATES = (
     "start_station_latitude",
@@ -145,6 +146,35 @@ def usertype_trip_summary(trips: DataFrame) -> DataFrame:
     )
 
 
+def monthly_ride_report(trips: DataFrame) -> DataFrame:
+    """Rides, different bikes and miles per month, start station and rider type, with subtotals.
+
+    ``level`` 3 has all three groups, 2 month and station, 1 the month and 0 the grand total. Rides
+    whose start time does not parse have no month; a ride without a distance adds no miles. Rides are
+    first reduced to one row per group and bike, so the subtotals copy those rows and not the rides.
+    """
+    groups = ("month", "start_station_id", "usertype")
+    month = F.trunc(F.to_date(parse_ride_time("starttime")), "month").alias("month")
+    ridden = distinct_trips(trips, "starttime", "start_station_id", "usertype", "bikeid", *COORDINATES).select(
+        month, "start_station_id", "usertype", "bikeid", F.coalesce(miles(), F.lit(0.0)).alias("d")
+    )
+    bikes = ridden.groupBy(*groups, "bikeid").agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("d"))
+    report = bikes.rollup(*groups).agg(
+        F.grouping_id().alias("id"), F.sum("n").alias("rides"), F.count_distinct("bikeid").alias("bikes"),
+        F.sum("d").alias("miles"),
+    )
+    return report.select((3 - F.bit_count("id")).cast("int").alias("level"), *groups, "rides", "bikes", "miles")
+
+
+def daily_peak_rides(trips: DataFrame) -> DataFrame:
+    """Per day with a ride under way: the most at one moment, and the first such moment. A ride is
+    under way from its start up to, but not including, its stop."""
+    times = distinct_trips(trips, "starttime", "stoptime").select(
+        parse_ride_time("starttime").alias("start"), parse_ride_time("stoptime").alias("stop")
+    )
+    return daily_peaks(times, "start", "stop")
+
+
 def distance_quantiles(trips: DataFrame, qs=(0.5, 0.9, 0.99), accuracy: int = 10000) -> DataFrame:
     """Approximate miles quantiles per rider type and over all rides (group ``all``).
 

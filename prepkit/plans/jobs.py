@@ -29,6 +29,7 @@ from prepkit.sinks.files import (
     write_parquet_append,
     write_partitions_replace,
 )
+from prepkit.sinks.published import FORMAT, register, save_through_connector
 from prepkit.sources.files import read_csv_inferred, read_csv_strings, read_text_lines
 
 WORD_COUNT_SCHEMA = "word string, count bigint"
@@ -92,6 +93,16 @@ def trips_partitioned_export(spark: SparkSession, trips: DataFrame, output_path:
     write_partitions_replace(d.hint("rebalance", "ride_date"), output_path, ["ride_date"])
 
 
+def ride_report_export(trips: DataFrame, fmt: str, **options) -> None:
+    """Replace the monthly ride report in the table that connector ``fmt`` finds by ``options``."""
+    save_through_connector(rides.monthly_ride_report(trips), fmt, "overwrite", **options)
+
+
+def _publish_ride_report(spark: SparkSession, source: str, root: str) -> None:
+    register(spark)
+    ride_report_export(spark.read.parquet(source), FORMAT, path=root)
+
+
 def split_outcome(df: DataFrame, path: str, ok_col: str) -> None:
     """Write a classified frame as two tables, ``ok_col=true`` (clean) and ``ok_col=false``
     (quarantine), under ``path``. Either may be empty and still has its columns."""
@@ -144,6 +155,7 @@ COMMANDS = {
         ("input", "output"), lambda spark, source, out: write_csv(frequent_customers_csv(spark, source), out)
     ),
     "csv-to-table": (("input", "table"), csv_to_table),
+    "ride-report": (("input", "output"), _publish_ride_report),
     "refresh-alerts": (("url", "stage", "table"), api_to_table),
     "ingest": (("inbox", "dataset", "archive"), ingest_and_archive),
     "merge-trips": (

@@ -361,6 +361,18 @@ def inbox_csv_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     return good.select("delivery_id", "line_no", "user_id", "purchase_amount")
 
 
+def ride_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the monthly ride report through the table connector and return the table."""
+    from prepkit.plans import jobs
+    from prepkit.session import scratch_path
+    from prepkit.sinks import published
+
+    published.register(spark)
+    out = scratch_path(spark, "ride-report")
+    jobs.ride_report_export(_trips(spark, base_dir), published.FORMAT, path=out)
+    return spark.read.format(published.FORMAT).load(out)
+
+
 def json_schema_infer(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status pages typed with one schema inferred from every usable body."""
     return feed.typed_status_pages(_responses(spark, base_dir))
@@ -449,3 +461,25 @@ def alert_ride_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def feed_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
     return feed.feed_schema_drift(_responses(spark, base_dir))
+
+
+# Rows matched by time and place ----------------------------------------------------------
+
+def ride_start_availability(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.ride_start_availability(_trips(spark, base_dir), _responses(spark, base_dir))
+
+
+def daily_peak_rides(spark: SparkSession, base_dir: str) -> DataFrame:
+    return rides.daily_peak_rides(_trips(spark, base_dir))
+
+
+def purchase_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return purchases.purchase_sessions(_purchases(spark, base_dir))
+
+
+def full_station_alternatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    return feed.full_station_alternatives(_t(spark, base_dir, "stations"), _responses(spark, base_dir))
+
+
+def delivery_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return inbox.delivery_changes(_t(spark, base_dir, "inbox_files"))

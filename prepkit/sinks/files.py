@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -57,11 +58,35 @@ def save_table_create(df: DataFrame, table: str, location: str | None = None, fm
 
 
 def save_table_replace(df: DataFrame, table: str, location: str | None = None, fmt: str = "parquet", **options) -> None:
-    """Replace the rows and schema of catalog table ``table`` (created when missing)."""
-    w = df.write.format(fmt).options(**options).mode("overwrite")
-    if location:
-        w = w.option("path", location)
-    w.saveAsTable(table)
+    """Replace the rows and schema of catalog table ``table`` (created when missing).
+
+    The rows go to a new folder under ``location`` (by default the table's folder in the warehouse),
+    and only a finished load changes the catalog entry. A load that fails leaves the old rows
+    readable. With the same columns and format the entry moves to the new folder in one step;
+    otherwise a new entry takes the old one's name. Folders of earlier loads stay for readers that
+    still use them; remove them by the retention rule of the storage.
+    """
+    spark, load = df.sparkSession, uuid.uuid4().hex[:12]
+    home = location or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{table.replace('.', '/')}"
+    folder = f"{home.rstrip('/')}/load-{load}"
+    df.write.format(fmt).options(**options).save(folder)
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, folder, fmt, df.schema, **options)
+        return
+    provider = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Provider'").first()
+    if not options and provider["data_type"].lower() == fmt.lower() and spark.table(table).dtypes == df.dtypes:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        return
+    new, old = f"{table}_load_{load}", f"{table}_before_{load}"
+    spark.catalog.createTable(new, folder, fmt, df.schema, **options)
+    spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+    except Exception:
+        spark.sql(f"ALTER TABLE {old} RENAME TO {table}")
+        raise
+    if spark.catalog.getTable(old).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {old}")
 
 
 def write_partitions_replace(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
