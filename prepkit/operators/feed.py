@@ -224,16 +224,21 @@ def dock_utilisation(responses: DataFrame) -> DataFrame:
     return r.withColumn("full_share", F.col("full_reports") / F.col("reports"))
 
 
+def alert_days(responses: DataFrame) -> DataFrame:
+    """One row per alert, affected station, alert window and day that the window touches."""
+    return alert_station_impacts(responses).where("window_start < window_end").select(
+        "alert_id", "station_id", "window_start", "window_end",
+        F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"))).alias("day"),
+    )
+
+
 def alert_ride_impact(responses: DataFrame, trips: DataFrame) -> DataFrame:
     """Per alert: rides that started at one of its stations during one of its windows.
 
     Windows are cut into days, so that a ride meets only the alerts of its station and day. A ride
     counts once per alert, however many windows cover it.
     """
-    windows = alert_station_impacts(responses).where("window_start < window_end").select(
-        "alert_id", "station_id", "window_start", "window_end",
-        F.explode(F.sequence(F.to_date("window_start"), F.to_date("window_end"))).alias("day"),
-    )
+    windows = alert_days(responses)
     rides = distinct_trips(trips, "start_station_id", "starttime").select(
         "trip_id", F.col("start_station_id").alias("station_id"), parse_ride_time("starttime").alias("ts")
     ).withColumn("day", F.to_date("ts"))
