@@ -160,9 +160,11 @@ def inferred_status_schema(responses: DataFrame) -> DataFrame:
 
 
 def typed_status_pages(responses: DataFrame) -> DataFrame:
-    """Usable status pages typed with the schema inferred from all of them."""
+    """Usable status pages typed with the schema inferred from all of them (no fields without pages)."""
     docs = usable_documents(responses, STATUS_PATH)
     schema = inferred_status_schema(responses).first()["schema"]
+    if schema in (None, "VOID"):
+        return docs.select("response_id", "fetched_at")
     ddl = schema.replace("OBJECT<", "STRUCT<")
     typed = docs.select("response_id", "fetched_at", F.try_variant_get("doc", "$", ddl).alias("d"))
     return typed.select("response_id", "fetched_at", "d.*")

@@ -45,6 +45,8 @@ def pagerank(
     edges = edges.checkpoint()
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct().checkpoint()
     n = nodes.count()
+    if not n:
+        return nodes.select(F.col("id").alias("station_id"), F.lit(0.0).alias("rank"))
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     weighted = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
     self_links = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))

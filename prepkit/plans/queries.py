@@ -6,14 +6,18 @@ with the tables; callers decide how to run or write it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from prepkit.functions.codes import normalise_user_id
 from prepkit.operators import (
-    accounts, baskets, cleaning, customers, feed, graph, inbox, purchases, rides, station_history, text,
+    accounts, audit, baskets, cleaning, customers, feed, graph, inbox, purchases, rides, station_history, text,
 )
 from prepkit.session import read_table
+from prepkit.sources import any_csv
 
 
 def _t(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -483,3 +487,39 @@ def full_station_alternatives(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def delivery_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return inbox.delivery_changes(_t(spark, base_dir, "inbox_files"))
+
+
+def any_header_csv_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All delivered CSV files as typed rows, whatever their headers."""
+    files = _t(spark, base_dir, "inbox_files").where(F.col("file_name").endswith(".csv"))
+    return any_csv.read_any_csv(files)
+
+
+# Checks of the source tables --------------------------------------------------------------
+
+SOURCE_TABLES = (
+    "trips", "stations", "user_accounts", "purchases", "baskets", "text_lines", "inbox_files", "api_responses",
+    "ride_accounts", "station_changes",
+)
+
+
+def orphan_reference_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ids in the source tables that point to no station, ride or account."""
+    station, trip, user = ("stations", "station_id"), ("trips", "trip_id"), ("user_accounts", "user_id")
+    references = {
+        ("trips", "start_station_id"): station, ("trips", "end_station_id"): station,
+        ("station_changes", "station_id"): station, ("ride_accounts", "trip_id"): trip,
+        ("ride_accounts", "user_id"): user, ("purchases", "user_id"): user, ("baskets", "user_id"): user,
+    }
+    column = lambda table, name: _t(spark, base_dir, table).select(
+        normalise_user_id(name).alias("value") if name == "user_id" else F.col(name).alias("value")
+    )
+    found = [
+        audit.orphans(column(*source), column(*target), ".".join(source)) for source, target in references.items()
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def source_data_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, nulls, blanks and different values of every column of the source tables."""
+    return reduce(DataFrame.unionByName, [audit.profile(_t(spark, base_dir, name), name) for name in SOURCE_TABLES])

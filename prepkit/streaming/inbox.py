@@ -1,12 +1,12 @@
 """A streaming source over a drop folder that treats every delivery as a new file.
 
 Spark's own file source remembers files by path, so a file delivered again under a name it
-has already seen is skipped. This source instead claims arrived files at planning time by
-moving them into ``<archive>/batch-<n>/``; the offset is the batch number. A micro-batch
-reads the batch folders in its offset range, so a restart replays exactly the folders the
-checkpoint has not committed, and a name can be reused freely because every delivery gets
-its own batch folder. A crash while claiming leaves a partly filled folder that the next
-offset range still covers, so no file is lost or read twice.
+has already seen is skipped. This source instead claims the names that have arrived: planning a
+batch only records them in ``<archive>/_claims/<n>.json``, and the offset is the batch number. The
+task that reads a claimed file first moves it to ``<archive>/batch-<n>/``. A repeated task finds
+the file there, so a restart reads the same files again, and a name can be reused freely because
+every delivery gets its own batch folder. Names that were claimed but not yet moved when a query
+stopped stay with their batch.
 
 Register once per session with ``register(spark)``, then
 ``spark.readStream.format("prepkit_inbox").option("path", inbox).option("archive", archive)
@@ -15,18 +15,21 @@ Register once per session with ``register(spark)``, then
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 from prepkit.sources import storage
 
+READ = "_read"
 SCHEMA = "file_name string, length bigint, content binary"
-BATCH_PREFIX = "batch-"
 
 
 class FilePartition(InputPartition):
-    def __init__(self, uri: str, name: str):
-        self.uri = uri
+    def __init__(self, arrived: str, archived: str, name: str):
+        self.arrived = arrived
+        self.archived = archived
         self.name = name
 
 
@@ -35,44 +38,50 @@ class InboxStreamReader(DataSourceStreamReader):
         self.inbox = options["path"]
         self.archive = options["archive"]
         self.glob = options.get("glob", "*")
+        self.claims = storage.join(self.archive, "_claims")
 
-    def _last_batch(self) -> int:
-        numbers = [
-            int(d[len(BATCH_PREFIX):]) for d in storage.list_names(self.archive, f"{BATCH_PREFIX}*", dirs=True)
-            if d[len(BATCH_PREFIX):].isdigit()
-        ]
-        return max(numbers, default=-1)
+    def _claimed(self, batch: int) -> list[str]:
+        return json.loads(storage.read_text(storage.join(self.claims, f"{batch}.json")))
+
+    def _archived(self, batch: int, name: str) -> str:
+        return storage.join(self.archive, f"batch-{batch}", name)
+
+    def _read_up_to(self) -> int:
+        marker = storage.join(self.claims, READ)
+        return int(storage.read_text(marker)) if storage.exists(marker) else -1
 
     def initialOffset(self) -> dict:
         # The archive belongs to one stream (one checkpoint): a new stream reads every batch
-        # folder it finds there, including folders claimed just before its first batch.
+        # that it finds there, including one claimed just before its first run.
         return {"batch": -1}
 
     def latestOffset(self) -> dict:
-        last = self._last_batch()
-        arrived = storage.list_names(self.inbox, self.glob)
+        last = max((int(n[:-len(".json")]) for n in storage.list_names(self.claims, "*.json")), default=-1)
+        # Batches known to be read have left the inbox; names of later ones may still wait there.
+        waiting = {
+            n for batch in range(self._read_up_to() + 1, last + 1) for n in self._claimed(batch)
+            if not storage.exists(self._archived(batch, n))
+        }
+        arrived = [n for n in storage.list_names(self.inbox, self.glob) if n not in waiting]
         if not arrived:
             return {"batch": last}
-        batch = last + 1
-        folder = storage.join(self.archive, f"{BATCH_PREFIX}{batch}")
-        storage.make_dirs(folder)
-        for name in arrived:
-            storage.move(storage.join(self.inbox, name), storage.join(folder, name))
-        return {"batch": batch}
+        storage.write_marker(storage.join(self.claims, f"{last + 1}.json"), json.dumps(arrived))
+        return {"batch": last + 1}
 
     def partitions(self, start: dict, end: dict):
-        parts = []
-        for b in range(int(start["batch"]) + 1, int(end["batch"]) + 1):
-            folder = storage.join(self.archive, f"{BATCH_PREFIX}{b}")
-            parts += [FilePartition(storage.join(folder, n), n) for n in storage.list_names(folder)]
-        return parts
+        return [
+            FilePartition(storage.join(self.inbox, name), self._archived(batch, name), name)
+            for batch in range(int(start["batch"]) + 1, int(end["batch"]) + 1) for name in self._claimed(batch)
+        ]
 
     def read(self, partition: FilePartition):
-        data = storage.read_bytes(partition.uri)
+        if not storage.exists(partition.archived):
+            storage.move(partition.arrived, partition.archived)
+        data = storage.read_bytes(partition.archived)
         yield (partition.name, len(data), bytearray(data))
 
     def commit(self, end: dict) -> None:
-        pass
+        storage.write_marker(storage.join(self.claims, READ), str(end["batch"]))
 
 
 class InboxSource(DataSource):

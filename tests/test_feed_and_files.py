@@ -11,6 +11,7 @@ from pyspark.sql.utils import AnalysisException
 from prepkit.functions.json import parse_complete_json
 from prepkit.operators import feed
 from prepkit.plans import feed_load, ingest, merge
+from prepkit.plans.jobs import csv_to_table
 from prepkit.sinks.files import (
     save_table_create, save_table_replace, write_csv_single, write_parquet_append,
 )
@@ -140,6 +141,35 @@ def test_inbox_stream_reused_name_and_idle_restart(spark):
     assert os.listdir(inbox) == ["skip.part"]
 
 
+def test_claimed_files_stay_with_their_batch_after_a_stop(spark):
+    root = _scratch("claims")
+    inbox, archive, sink, ckpt = (os.path.join(root, x) for x in ("inbox", "archive", "sink", "ckpt"))
+    os.makedirs(inbox)
+    reader = inbox_stream.InboxStreamReader({"path": inbox, "archive": archive, "glob": "*.csv"})
+    # Two planned batches whose query stopped before its tasks ran, the first of them half read.
+    _deliver(inbox, "a.csv", "a")
+    _deliver(inbox, "b.csv", "bb")
+    assert reader.latestOffset() == {"batch": 0}
+    assert os.path.exists(os.path.join(inbox, "a.csv"))
+    assert [r[0] for r in reader.read(reader.partitions({"batch": -1}, {"batch": 0})[0])] == ["a.csv"]
+    _deliver(inbox, "a.csv", "aaa")
+    assert reader.latestOffset() == {"batch": 1} and reader.latestOffset() == {"batch": 1}
+    inbox_stream.ingest_stream(spark, inbox, archive, sink, ckpt).awaitTermination()
+    _deliver(inbox, "b.csv", "bbbb")
+    inbox_stream.ingest_stream(spark, inbox, archive, sink, ckpt).awaitTermination()
+    rows = sorted((r.file_name, r.length) for r in spark.read.parquet(sink).collect())
+    assert rows == [("a.csv", 1), ("a.csv", 3), ("b.csv", 2), ("b.csv", 4)] and os.listdir(inbox) == []
+
+
+def test_csv_becomes_a_table_of_strings(spark):
+    folder = _scratch("csv-table")
+    _deliver(folder, "in.csv", 'id,name,size\n007,"a, b",1.50\n8,,\n')
+    csv_to_table(spark, os.path.join(folder, "in.csv"), "loaded_csv", os.path.join(folder, "table"))
+    found = spark.table("loaded_csv")
+    assert found.dtypes == [("id", "string"), ("name", "string"), ("size", "string")]
+    assert sorted(map(tuple, found.collect())) == [("007", "a, b", "1.50"), ("8", None, None)]
+
+
 def test_keyed_merge_is_idempotent_and_cut_independent(spark):
     from datetime import datetime
 
