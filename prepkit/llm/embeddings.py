@@ -93,7 +93,8 @@ def first_neighbours(units: DataFrame, total: int, turn: int, tables: int, k: in
         sizes = cell.groupby(cell["half"].map(len))
         return pd.concat([_edges(rows["id"].to_numpy(), rows["comp"].to_numpy(), _cosines(rows["half"]), k) for _, rows in sizes])
 
-    return dealt.groupBy("cell", "block").applyInPandas(nearest, LISTS)
+    # The join may leave all blocks of a cell in one task.
+    return dealt.repartition("cell", "block").groupBy("cell", "block").applyInPandas(nearest, LISTS)
 
 
 def shorten(found: DataFrame, lists: DataFrame | None, k: int) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from prepkit.llm import crf
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+# An address can only begin where a run of digits does.
+IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -41,13 +44,32 @@ def passes_luhn(digits: str) -> bool:
     return (sum(map(int, odd)) + sum(sum(divmod(2 * int(d), 10)) for d in even)) % 10 == 0
 
 
+def email_spans(text: str) -> Iterator[Span]:
+    """A mailbox, ``@`` and a domain with a dot, leftmost first. Each ``@`` is looked at once, so long
+    runs of letters take no more time than others."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        before = text[free:at]
+        mailbox = len(before) - len(before.rstrip(MAILBOX))
+        domain = DOMAIN.match(text, at + 1) if mailbox else None
+        if domain:
+            yield "email", at - mailbox, domain.end()
+        free = domain.end() if domain else at + 1
+        at = text.find("@", free)
+
+
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def pattern_spans(text: str) -> list[Span]:
     """Leftmost non-overlapping matches of each kind, by kind and start; a match that fails its
     kind's check is dropped and not tried again."""
-    found = [("email", *m.span()) for m in EMAIL.finditer(text)] if "@" in text else []
+    found = list(email_spans(text))
     if not DIGIT.search(text):
         return found
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(int(p[-400:]) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(d := _digits(m[0])) <= 19 and passes_luhn(d):
             found.append(("card", *m.span()))

@@ -50,8 +50,8 @@ def fingerprint_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """SentencePiece ids of every document, cut with merge dropout, and a digest of the text that
     they decode to."""
-    decoded = pieces.decode_pieces(pieces.encode_pieces(read_table(spark, base_dir, "documents")))
-    return decoded.select("doc_id", "ids", F.sha2("text", 256).alias("text_sha256"))
+    coded = pieces.encode_pieces(read_table(spark, base_dir, "documents"), decoded=True)
+    return coded.select("doc_id", "ids", F.sha2("text", 256).alias("text_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 import corpus_pipeline
-from prepkit.llm import embeddings, lines, simhash, token_files
+from prepkit.llm import embeddings, lines, simhash, token_files, tokens
 
 
 def components(n, linked):
@@ -135,6 +135,16 @@ def test_token_files_stitch_documents_across_blocks(spark, tmp_path, width):
     assert {(r.file, r.document): (r.start, r.n_tokens) for r in found} == want and len(found) == len(want)
 
 
+def test_files_of_lost_tasks_are_not_counted(spark, tmp_path):
+    docs = spark.createDataFrame([("one two",), (None,), ("three",)], "text string").repartition(3)
+    names = token_files.write_token_files(docs, str(tmp_path), separator=50256)
+    # A half-written file, as an executor leaves it that is lost during a task.
+    np.array([5, 50256, 6], "<u2").tofile(tmp_path / "tokens-lost.bin")
+    found = token_files.document_lengths(spark, str(tmp_path), 50256, names=names)
+    encode = tokens.id_encoder(tokens.read_ranks())
+    assert sorted(r.n_tokens for r in found.collect()) == sorted(len(encode(t)) // 4 for t in ("one two", "", "three"))
+
+
 def test_pipeline_runs_on_odd_tables(spark, sf_odd):
     docs = spark.read.parquet(f"{sf_odd}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
