@@ -52,13 +52,37 @@ def test_fingerprint_groups_equal_brute_force(spark, texts, monkeypatch, leaf):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want)) and kept.columns == docs.columns
 
 
+def alike(a, b):
+    return lines.jaccard(lines.shingles(a), lines.shingles(b)) >= 0.8
+
+
+@pytest.mark.parametrize("crowd", [2000, 100])
+def test_lines_with_a_common_template_are_grouped(spark, monkeypatch, crowd):
+    # Made-up lines: a long common part, and pairs whose own ends differ a little.
+    monkeypatch.setattr(lines, "CROWD", crowd)
+    pick = random.Random(12)
+    word = lambda n: "".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    common, pairs = "this notice is found at the end of every page of the handbook and names " * 2, []
+    for _ in range(400):
+        end = word(26)
+        pairs += [common + end + word(9), common + end + word(9)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(pairs)], "doc_id long, text string")
+    counts = set()
+    for partitions in (3, 17):
+        group = {r.doc_id: r.group_id for r in lines.similar_lines(docs.repartition(partitions)).collect()}
+        linked = [i for i in range(0, len(pairs), 2) if alike(pairs[i], pairs[i + 1])]
+        assert len(linked) > 300 and np.mean([group[i] == group[i + 1] for i in linked]) >= 0.95
+        counts.add(len(set(group.values())))
+    assert len(counts) == 1 and (crowd == 100 or min(counts) > 300)
+
+
 def test_similar_lines_equal_brute_force(spark, texts):
     docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, line long")
     found = lines.similar_lines(docs).collect()
     where = [(r.doc_id, r.line_no) for r in found]
     values = [texts[d].split("\n")[n] for d, n in where]
     order = sorted(range(len(where)), key=where.__getitem__)
-    want = components(len(order), lambda i, j: lines.jaccard(values[order[i]], values[order[j]]) >= 0.8)
+    want = components(len(order), lambda i, j: alike(values[order[i]], values[order[j]]))
     assert [where.index((found[k].first_doc_id, found[k].first_line_no)) for k in order] == [order[w] for w in want]
     left = {r.doc_id: r for r in lines.drop_repeated_lines(docs).collect()}
     assert left[0].text is None and sum(len(r.text.split("\n")) for r in left.values() if r.text and r.text.strip()) == len(set(want))
