@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-
 from prepkit.operators import cleaning, text
 
 PASSAGE = [
@@ -13,17 +12,17 @@ PASSAGE = [
 
 def test_filter_active_users_is_exact(spark):
     df = spark.createDataFrame(
-        [("u1", "active"), ("u2", "inactive"), ("u3", "active"), ("u4", "Active"), ("u5", "active "), ("u6", None)],
+        [("k71", None), ("k18", "active "), ("k40", "active"), ("k09", "suspended"), ("k52", "ACTIVE"), ("k33", "active")],
         "user_id string, status string",
     )
     kept = cleaning.filter_active_users(df)
-    assert sorted(r.user_id for r in kept.collect()) == ["u1", "u3"]
+    assert sorted(r.user_id for r in kept.collect()) == ["k33", "k40"]
     assert sorted(kept.collect()) == sorted(cleaning.filter_active_users(kept).collect())
 
 
 def test_filter_even_numbers_keeps_zero_and_negatives(spark):
-    df = spark.createDataFrame([(v,) for v in [*range(1, 11), -4, -3, 0, None]], "value bigint")
-    assert sorted(r.value for r in cleaning.filter_even_numbers(df).collect()) == [-4, 0, 2, 4, 6, 8, 10]
+    df = spark.createDataFrame([(v,) for v in [17, -8, None, 0, 230, -5, 94, 2**40]], "value bigint")
+    assert sorted(r.value for r in cleaning.filter_even_numbers(df).collect()) == [-8, 0, 94, 230, 2**40]
 
 
 def test_remove_null_or_empty_keeps_values_untrimmed(spark):
@@ -36,13 +35,13 @@ def test_remove_null_or_empty_keeps_values_untrimmed(spark):
 
 def test_explode_to_rows(spark):
     df = spark.createDataFrame(
-        [("u1", ["p1", "p2"]), ("u2", ["p3"]), ("u3", []), ("u4", None), ("u5", ["x", None, "x"])],
+        [("rita", None), ("omar", ["SKU-8", None, "SKU-8", "SKU-2"]), ("lena", []), ("finn", ["SKU-5"])],
         "user_id string, products array<string>",
     )
     out = cleaning.explode_to_rows(df, "products")
     assert out.columns == ["user_id", "products"]
     assert sorted(out.collect(), key=str) == sorted(
-        [("u1", "p1"), ("u1", "p2"), ("u2", "p3"), ("u5", "x"), ("u5", None), ("u5", "x")], key=str
+        [("omar", "SKU-8"), ("omar", None), ("omar", "SKU-8"), ("omar", "SKU-2"), ("finn", "SKU-5")], key=str
     )
 
 

@@ -102,9 +102,11 @@ def test_validation_reasons_in_order(spark):
 
 def test_distance_plan_stays_native_and_prunes(spark, sf_small):
     df = spark.read.parquet(f"{sf_small}/trips.parquet")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = rides.filter_by_distance(df, 2.0)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "Exchange" not in plan
-    assert "ReadSchema: struct<start_station_latitude:double" in plan or "bikeid" in plan
+    read = plan[plan.index("ReadSchema: "):].split("\n")[0]
+    assert "bikeid" in read and "starttime" not in read and "start_station_name" not in read
 
 
 def test_rebalancing_moves_across_days_match_brute_force(spark):
