@@ -17,6 +17,7 @@ CELL = 256
 BLOCK = 1024
 PROBES = 256
 DRAWN = 4096
+MOST_DRAWS = 16
 ROUNDING = 0.001
 NOTHING = -2.0
 LISTS = "u long, v long, cosine float, beyond boolean"
@@ -179,18 +180,21 @@ def regroup(lists: DataFrame, groups: DataFrame, k: int) -> DataFrame:
     return named.join(full, "u").select("u", "v", "cosine", F.col("now").alias("beyond"), F.col("full").alias("fresh"))
 
 
-def missed_share(units: DataFrame, groups: DataFrame, threshold: float, total: int, turn: int) -> float:
+def missed_share(units: DataFrame, groups: DataFrame, threshold: float, total: int, turn: int) -> float | None:
     """Share of a vector's true links that cross groups, averaged over probes that have links.
 
     Probes are drawn by a hash, ``DRAWN`` at a time, until ``PROBES`` of them have links or all
     vectors were drawn, so vectors of small groups count as much as those of large ones. They
-    meet all vectors by brute force; only counts leave the executors.
+    meet all vectors by brute force; only counts leave the executors. Where links are so rare that
+    ``MOST_DRAWS`` draws hold too few, the share stays unknown: None.
     """
     draws = -(-total // DRAWN)
     named = units.join(groups, "id").select("id", "unit", "comp", F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(draws)).alias("draw"))
     named = write_through(named, "embeddings")
     shares: list[float] = []
     for draw in range(draws):
+        if draw == MOST_DRAWS:
+            return None
         sent = units.sparkSession.sparkContext.broadcast(named.where(F.col("draw") == draw).toPandas())
 
         def compare(batches):
@@ -213,6 +217,14 @@ def missed_share(units: DataFrame, groups: DataFrame, threshold: float, total: i
     return float(np.mean(shares)) if shares else 0.0
 
 
+def moved_share(before: DataFrame, after: DataFrame) -> float:
+    """Share of the vectors in groups of several whose group has changed."""
+    both = before.toDF("id", "old").join(after.toDF("id", "comp"), "id")
+    # The smallest vector of a group names it, so it moves only when its group joins another.
+    size = both.groupBy("comp").agg(F.count(F.lit(1)).alias("size"), F.count_if(F.col("old") != F.col("comp")).alias("moved"))
+    return size.where("size > 1").agg(F.sum("moved") / F.sum("size")).first()[0] or 0.0
+
+
 def count_links(units: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``id`` and ``near``: how many vectors of its group lie within ``threshold``, copies included.
 
@@ -253,19 +265,23 @@ def near_duplicate_vectors(
     turns out to be links, the search goes on for further ones beyond the larger group, until the
     last neighbour of every list is no link. An audit by brute force then decides whether
     another turn with new cells follows: of the links of a vector that has any, at most
-    ``1 - recall`` may cross groups on average. Inside a group all links are counted exactly.
+    ``1 - recall`` may cross groups on average. Where links are too rare for that audit, turns
+    follow until one moves at most that share of the linked vectors to another group. Inside a
+    group all links are counted exactly.
 
     One row per input row: ``vec_id``, ``n_links``, ``component_id`` (the smallest id reachable) and
     ``kept`` (whether it is its own). Vectors that are null, empty or zero or hold a null or
     non-finite component link with nothing, as do vectors of different length. Equal vectors
-    enter the search once and link with each other.
+    enter the search once and link with each other. Different vectors with the same ``vec_id`` are
+    told apart: each row has the links and the group of its own vector.
     """
     rows = write_through(vectors.select("vec_id", unit_vector("embedding").alias("unit")), "embeddings")
     units = rows.where("unit IS NOT NULL").groupBy("unit").agg(
         F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")
     )
-    units = units.withColumn("id", F.coalesce("first", F.xxhash64("unit"))).withColumn("half", half_precision("unit"))
-    units = write_through(units, "embeddings")
+    # Sorted first, so that a repeated run gives the same numbers.
+    units = units.sortWithinPartitions("first").withColumn("id", F.monotonically_increasing_id())
+    units = write_through(units.withColumn("half", half_precision("unit")), "embeddings")
     total, lists, turn = units.count(), None, 0
     groups = units.select("id", F.col("id").alias("comp"))
     while True:
@@ -273,14 +289,21 @@ def near_duplicate_vectors(
         found = first_neighbours(placed, total, turn, tables, k)
         lists = settle(placed, write_through(shorten(found, lists, k), "embeddings"), k)
         links = true_links(units, lists, threshold).union(groups.where("id <> comp").toDF("src", "dst"))
-        groups = write_through(connected_components(links, units), "embeddings")
+        before, groups = groups, write_through(connected_components(links, units), "embeddings")
         lists = write_through(regroup(lists, groups, k), "embeddings")
-        if lists.where("fresh").isEmpty() and missed_share(units, groups, threshold, total, turn) <= 1 - recall:
-            break
+        if lists.where("fresh").isEmpty():
+            missed = missed_share(units, groups, threshold, total, turn)
+            if missed is None:
+                missed = moved_share(before, groups)
+            if missed <= 1 - recall:
+                break
         turn += 1
     counted = units.join(groups, "id").join(count_links(units, groups, threshold), "id", "left")
-    counted = write_through(counted.select("unit", "copies", "comp", F.coalesce("near", F.lit(0)).alias("near")), "embeddings")
-    return rows.join(counted, "unit", "left").select(
+    counted = counted.select("unit", "first", "copies", "comp", F.coalesce("near", F.lit(0)).alias("near"))
+    counted = write_through(counted, "embeddings")
+    smallest = counted.groupBy("comp").agg(F.min("first").alias("smallest"))
+    return rows.join(counted.join(smallest, "comp"), "unit", "left").select(
         "vec_id", F.coalesce(F.col("near") + F.col("copies") - 1, F.lit(0)).alias("n_links"),
-        F.coalesce("comp", "vec_id").alias("component_id"), F.expr("vec_id <=> coalesce(comp, vec_id)").alias("kept"),
+        F.coalesce("smallest", "vec_id").alias("component_id"),
+        F.expr("vec_id <=> coalesce(smallest, vec_id)").alias("kept"),
     )

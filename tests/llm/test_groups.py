@@ -131,6 +131,26 @@ def test_lone_pairs_are_found_beside_a_large_group(spark, monkeypatch):
     assert np.mean([got[i] == (want[i], near[i].sum() - 1) for i in linked]) >= 0.99
 
 
+def test_vectors_that_share_an_id_have_links_of_their_own(spark):
+    east, north, up = np.eye(3)
+    rows = [(5, east), (5, north), (3, east + 0.1 * up), (9, north + 0.1 * up), (9, north), (None, up), (None, up)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    found = sorted(tuple(r) for r in embeddings.near_duplicate_vectors(table).fillna(-1).collect())
+    assert found == [
+        (-1, 1, -1, True), (-1, 1, -1, True), (3, 1, 3, True), (5, 1, 3, False), (5, 2, 5, True), (9, 2, 5, False), (9, 2, 5, False),
+    ]
+
+
+def test_rare_links_are_found_without_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "DRAWN", 20)
+    monkeypatch.setattr(embeddings, "MOST_DRAWS", 2)
+    monkeypatch.setattr(embeddings, "CELL", 8)
+    made = np.random.default_rng(4).normal(size=(400, 32))
+    made[7], made[300] = made[90] * 2 + 0.01, made[200] * 3 + 0.01
+    got = _groups_of(spark, made)
+    assert {i: g for i, g in got.items() if g != (i, 0)} == {7: (7, 1), 90: (7, 1), 200: (200, 1), 300: (200, 1)}
+
+
 def test_tight_clumps_link_although_their_lists_are_full(spark):
     rng = np.random.default_rng(6)
     one, two, *rest = np.linalg.qr(rng.normal(size=(64, 64)))[0]
