@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -20,28 +19,36 @@ _CLASSES = str.maketrans(
 _RUNS = re.compile(r"(.)\1+")
 
 
-@lru_cache(maxsize=50_000)
 def shape(word: str) -> str:
     """Character classes of a word with runs shortened: ``+1`` gives ``+9``."""
     return _RUNS.sub(r"\1", word[:64].translate(_CLASSES))
 
 
-@lru_cache(maxsize=50_000)
 def _slot(template: str, value: str) -> int:
     return crc32(f"{template}{value}".encode("utf-8", "surrogatepass")) % WEIGHTS
 
 
-def features(words: list[str]) -> np.ndarray:
-    """The weight rows of each word: how its shape and its neighbours' shapes begin, its length
-    and how often its character class changes."""
-    shapes = ["", *(shape(w)[:4] for w in words), ""]
-    return np.array([
-        (
-            _slot("here", shapes[i + 1]), _slot("before", shapes[i]), _slot("after", shapes[i + 2]),
-            _slot("length", str(min(len(w), 40) // 4)), _slot("changes", str(min(len(shape(w)), 20) // 2)),
+class WordSlots(dict):
+    """Weight rows that a word gives to itself (three), to the next word and to the one before."""
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        whole = shape(word)
+        begin = whole[:4]
+        self[word] = slots = (
+            _slot("here", begin), _slot("length", str(min(len(word), 40) // 4)), _slot("changes", str(min(len(whole), 20) // 2)),
+            _slot("before", begin), _slot("after", begin),
         )
-        for i, w in enumerate(words)
-    ], dtype=np.int64).reshape(-1, TEMPLATES)
+        return slots
+
+
+def features(words: list[str], known: WordSlots | None = None) -> np.ndarray:
+    """The weight rows of each word: how its shape and its neighbours' shapes begin, its length
+    and how often its character class changes. ``known`` saves work across calls."""
+    known = WordSlots() if known is None else known
+    around = np.array([known[w] for w in ("", *words, "")], dtype=np.int64)
+    rows = around[1:-1].copy()
+    rows[:, 3], rows[:, 4] = around[:-2, 3], around[2:, 4]
+    return rows
 
 
 @dataclass(frozen=True)

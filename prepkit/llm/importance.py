@@ -72,9 +72,10 @@ def resample(docs: DataFrame, labels: DataFrame, sample: int = 20_000, seed: int
     """Mark a sample of ``docs(doc_id, text)`` drawn by importance for the target.
 
     The target is text labelled good (``quality`` 1) and not toxic; at most ``sample`` labelled
-    documents, chosen by a hash, model it. The raw model counts all documents. A document's log
-    weight is the mean log ratio of its n-grams times the square root of their number, so long
-    texts do not outweigh all others. Gumbel noise from a hash of id and ``seed`` is added and
+    documents, chosen by a hash, model it. The raw model counts all documents. Both count n-grams in
+    ``BUCKETS`` hash buckets, however large the corpus, so the models that each task holds stay
+    small. A document's log weight is the sum of its n-grams' log ratios: the log of how much more
+    likely the target is to give this text. Gumbel noise from a hash of id and ``seed`` is added and
     the largest keys are kept: as large a share of all documents as the target has of the labels.
 
     One row per input row: ``doc_id``, ``n_ngrams``, ``log_weight``, ``key`` and ``kept``. Null and
@@ -91,7 +92,7 @@ def resample(docs: DataFrame, labels: DataFrame, sample: int = 20_000, seed: int
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             grams = [ngram_buckets(t) for t in batch["text"]]
-            weight = [ratio.value[g].sum() / max(1.0, len(g) ** 0.5) for g in grams]
+            weight = [ratio.value[g].sum() for g in grams]
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_ngrams": list(map(len, grams)), "log_weight": weight})
 
     weighed = docs.select("doc_id", "text").mapInPandas(weigh, "doc_id long, n_ngrams long, log_weight double")

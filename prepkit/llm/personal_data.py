@@ -90,13 +90,13 @@ def _tagged_words(text: str) -> Iterator[tuple[list[str], list[int]]]:
 
 def learn(examples: pd.DataFrame) -> crf.Model:
     """Train from rows of ``text`` and ``secrets``, a list of the credentials that occur in it."""
-    sequences, tags = [], []
+    sequences, tags, known = [], [], crf.WordSlots()
     for text, secrets in zip(examples["text"], examples["secrets"]):
         marked = [(at, at + len(s)) for s in secrets for at in [text.find(s)] if at >= 0]
         for words, starts in _tagged_words(text):
             row = [any(a < at + len(w) and at < b for a, b in marked) for w, at in zip(words, starts)]
             tags.append([(crf.INSIDE if i and row[i - 1] else crf.BEGIN) if hit else crf.OUTSIDE for i, hit in enumerate(row)])
-            sequences.append(crf.features(words))
+            sequences.append(crf.features(words, known))
     return crf.train(sequences, tags)
 
 
@@ -105,7 +105,8 @@ def secret_spans(model: crf.Model, texts: list[str]) -> list[list[Span]]:
     of a known form that it leaves."""
     found: list[list[Span]] = [[] for _ in texts]
     lines = [(i, words, starts) for i, text in enumerate(texts) for words, starts in _tagged_words(text)]
-    for (i, words, starts), tags in zip(lines, crf.decode(model, [crf.features(words) for _, words, _ in lines])):
+    known = crf.WordSlots()
+    for (i, words, starts), tags in zip(lines, crf.decode(model, [crf.features(words, known) for _, words, _ in lines])):
         for word, at, tag in zip(words, starts, tags.tolist()):
             if tag == crf.INSIDE and found[i] and found[i][-1][2] < at:
                 found[i][-1] = (*found[i][-1][:2], at + len(word))
