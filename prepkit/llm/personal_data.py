@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import string
 from bisect import bisect_left
@@ -31,6 +32,10 @@ SPANS = "array<struct<kind:string,start:long,end:long>>"
 KNOWN_SECRETS = r"AKIA[0-9A-Z]{16}|password=\S+|\"[0-9a-f]{40}\""
 KNOWN = re.compile(KNOWN_SECRETS, re.ASCII)
 QUOTES = "\"'.,;"
+ALPHABETS = (
+    string.ascii_letters + string.digits, string.ascii_lowercase + string.digits, string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits + "_-+/",
+)
 
 Span = tuple[str, int, int]
 
@@ -100,6 +105,13 @@ def learn(examples: pd.DataFrame) -> crf.Model:
     return crf.train(sequences, tags)
 
 
+def _bare(word: str) -> tuple[int, int]:
+    """Where a word starts and ends without quotes around it and marks after the closing one."""
+    end = len(word.rstrip(string.punctuation))
+    quote = min((at for q in "\"'" if (at := word.find(q, end)) >= 0), default=len(word))
+    return len(word) - len(word.lstrip(QUOTES)), len(word[:quote].rstrip(QUOTES))
+
+
 def secret_spans(model: crf.Model, texts: list[str]) -> list[list[Span]]:
     """Credentials in each text, without quotes around them: those that the model tags, and those
     of a known form that it leaves."""
@@ -111,10 +123,9 @@ def secret_spans(model: crf.Model, texts: list[str]) -> list[list[Span]]:
             if tag == crf.INSIDE and found[i] and found[i][-1][2] < at:
                 found[i][-1] = (*found[i][-1][:2], at + len(word))
             elif tag != crf.OUTSIDE:
-                bare = word.strip(QUOTES)
-                if TELLING.search(bare):
-                    begin = at + word.index(bare)
-                    found[i].append(("secret", begin, begin + len(bare)))
+                begin, end = _bare(word)
+                if TELLING.search(word, begin, end):
+                    found[i].append(("secret", at + begin, at + end))
     for spans, text in zip(found, texts):
         tagged = [(a, b) for _, a, b in spans]
         for m in KNOWN.finditer(text):
@@ -142,14 +153,35 @@ def all_spans(model: crf.Model, texts: list[str]) -> list[list[Span]]:
     return result
 
 
+def vary_credentials(examples: pd.DataFrame, rows: int, seed: int = 1) -> pd.DataFrame:
+    """About ``rows`` more examples: lines with credentials, each put in place of a random one with
+    or without a short name before it.
+
+    A model that sees them learns how random words look and where they stand, not just the forms
+    that are known already.
+    """
+    marked = examples[examples["secrets"].map(len) > 0]
+    pick, made = random.Random(seed), []
+    for text, secrets in list(zip(marked["text"], marked["secrets"])) * -(-rows // max(1, len(marked))):
+        fresh = []
+        for secret in secrets:
+            name = "".join(pick.choices(string.ascii_lowercase, k=pick.randint(2, 8))) + pick.choice("=_:-")
+            fresh.append(pick.choice(("", name)) + "".join(pick.choices(pick.choice(ALPHABETS), k=pick.randint(16, 48))))
+            text = text.replace(secret, fresh[-1], 1)
+        made.append((text, fresh))
+    return pd.DataFrame(made, columns=["text", "secrets"])
+
+
 def credential_examples(docs: DataFrame, sample: int = 1000) -> pd.DataFrame:
-    """Training lines from ``docs(text)``: at most ``sample`` with a credential of a known form
-    and as many others that may hold one, chosen by a hash of the line."""
+    """Training lines from ``docs(text)``: at most ``sample`` with a credential of a known form,
+    about as many with a random credential instead, and at most ``sample`` others that may hold
+    one. Lines are chosen by a hash; those of over 2,000 characters are not used for training."""
     lines = docs.select(F.explode(F.split("text", "\n")).alias("text"))
     lines = lines.where(F.col("text").rlike(TELLING.pattern) & (F.length("text") <= 2000))
     marked = lines.withColumn("secrets", F.regexp_extract_all("text", F.lit(KNOWN_SECRETS), F.lit(0)))
     some = lambda rows: rows.orderBy(F.xxhash64("text"), "text").limit(sample)
-    return some(marked.where("size(secrets) > 0")).union(some(marked.where("size(secrets) = 0"))).toPandas()
+    chosen = some(marked.where("size(secrets) > 0")).union(some(marked.where("size(secrets) = 0"))).toPandas()
+    return pd.concat([chosen, vary_credentials(chosen, sample)], ignore_index=True)
 
 
 def find_personal_data(docs: DataFrame, examples: pd.DataFrame) -> DataFrame:
