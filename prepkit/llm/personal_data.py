@@ -192,11 +192,13 @@ def find_personal_data(docs: DataFrame, examples: pd.DataFrame) -> DataFrame:
     credentials found by a conditional random field trained on ``examples``. Null and empty texts
     have no spans. Repeated rows are each returned.
     """
-    model = docs.sparkSession.sparkContext.broadcast(learn(examples))
+    model = learn(examples)
+    # Plain arrays, which workers can read without this package.
+    weights = docs.sparkSession.sparkContext.broadcast((model.emit, model.step))
 
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:
-        found = all_spans(model.value, [t or "" for t in texts])
+        found = all_spans(crf.Model(*weights.value), [t or "" for t in texts])
         return pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in row] for row in found], dtype=object)
 
     return docs.select("doc_id", spans("text").alias("spans"))
@@ -214,11 +216,13 @@ def mask(text: str, spans: list[Span]) -> str:
 
 def mask_personal_data(docs: DataFrame, examples: pd.DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by marks; null texts stay null."""
-    model = docs.sparkSession.sparkContext.broadcast(learn(examples))
+    model = learn(examples)
+    # Plain arrays, which workers can read without this package.
+    weights = docs.sparkSession.sparkContext.broadcast((model.emit, model.step))
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
-        found = all_spans(model.value, [t or "" for t in texts])
+        found = all_spans(crf.Model(*weights.value), [t or "" for t in texts])
         return pd.Series([None if t is None else mask(t, s) for t, s in zip(texts, found)], dtype=object)
 
     return docs.withColumn("text", masked("text"))
