@@ -126,6 +126,20 @@ def test_intake_survives_a_stop_between_load_and_archive(spark, monkeypatch):
     assert rows == [("other.csv", 0), ("purchases.csv", 29), ("purchases.csv", 29)]
 
 
+def test_intake_finds_its_batch_with_few_lookups(spark, monkeypatch):
+    root = _scratch("lookups")
+    inbox, dataset, archive = (os.path.join(root, x) for x in ("inbox", "data", "archive"))
+    os.makedirs(inbox)
+    for batch in range(100):
+        for name in (f"{batch:08d}.json", f"{batch:08d}{ingest.DONE}"):
+            ingest.storage.write_marker(os.path.join(archive, "_manifests", name), "[]")
+    _deliver(inbox, "a.csv", "a")
+    looked, exists = [], ingest.storage.exists
+    monkeypatch.setattr(ingest.storage, "exists", lambda uri: looked.append(uri) or exists(uri))
+    assert ingest.ingest_and_archive(spark, inbox, dataset, archive) == "00000100"
+    assert len(looked) < 25
+
+
 def test_inbox_stream_reused_name_and_idle_restart(spark):
     root = _scratch("stream")
     inbox, archive, sink, ckpt = (os.path.join(root, x) for x in ("inbox", "archive", "sink", "ckpt"))
