@@ -68,6 +68,22 @@ def test_alert_refresh_replaces_and_failed_fetch_keeps_table(spark):
     assert sorted(r.alert_id for r in spark.table(table).collect()) == ["a2", "a3"]
 
 
+def test_alert_refresh_takes_few_jobs(spark):
+    folder = _scratch("feed-jobs")
+    # A made-up alert document served from a local file.
+    url = _served(folder, "one.json", json.dumps({"alert_id": "a1", "station_ids": ["1"]}))
+    refresh = lambda: feed_load.api_to_table(
+        spark, url, os.path.join(folder, "stage"), "alerts_jobs_t", os.path.join(folder, "table")
+    )
+    refresh()
+    spark.sparkContext.setJobGroup("refresh", "one refresh")
+    try:
+        refresh()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("refresh")) <= 4
+
+
 def test_save_modes(spark):
     folder = _scratch("sinks")
     df = spark.createDataFrame([("b", 2), ("a", 1), ("c", 3)], "word string, count long")
