@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from prepkit.llm.ordering import running_total
 from prepkit.operators.graph import connected_components
 from prepkit.session import write_through
 
@@ -126,38 +125,22 @@ def shared_bands(sketches: DataFrame) -> DataFrame:
     ranged = bands.repartitionByRange("band", "line").sortWithinPartitions("band", "line")
     shared = write_through(ranged.mapInPandas(_shared, "band long, line long"), "lines")
     sizes = shared.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line")).alias("lines"))
-    # A crowd is cut differently in each band, so all of its bands count.
-    crowd = F.when(F.col("n") > CROWD, F.col("band"))
-    once = sizes.where("n > 1").groupBy("n", "lines", crowd).agg(F.min("band").alias("band")).select("band", "n")
+    once = sizes.where("n > 1").groupBy("n", "lines").agg(F.min("band").alias("band")).select("band", "n")
     return write_through(shared.join(once, "band"), "lines")
 
 
 def cut_crowds(members: DataFrame) -> DataFrame:
     """``members(band, line, n, value)`` with the ``part`` of the band in which lines are compared.
 
-    A band of up to ``CROWD`` lines is one part. The lines of a larger one are sorted by further MinHash
-    rows, which brings similar lines together, and cut into parts that overlap by half.
+    A band of up to ``CROWD`` lines is one part. The lines of a larger one are dealt to blocks of half that
+    size, and every two blocks are a part, so that any two lines of the band meet.
     """
-
-    @F.pandas_udf("long")
-    def likeness(band: pd.Series, value: pd.Series) -> pd.Series:
-        # The order of the keys differs from band to band, so lines meet others in each.
-        keys = band_keys(value.tolist()).view(np.uint64) >> np.uint64(48)
-        turn = band.to_numpy() % BANDS
-        order = np.zeros(len(keys), np.int64)
-        for step in (3, 5, 8):
-            order = order << 16 | keys[np.arange(len(keys)), (turn + step) % BANDS].astype(np.int64)
-        return pd.Series(order)
-
-    few = members.where(F.col("n") <= CROWD).withColumn("part", F.lit(0).cast("long"))
-    many = members.where(F.col("n") > CROWD)
-    if many.isEmpty():
-        return few
-    many = many.withColumn("likeness", likeness("band", "value")).withColumn("one", F.lit(1).cast("long"))
-    placed = running_total(many, [F.col("band"), F.col("likeness"), F.col("line")], "one", "lines")
-    part = F.floor(F.col("before") / (CROWD // 2))
-    placed = placed.withColumn("part", F.explode(F.array(part, part + 1)))
-    return few.unionByName(placed.select(*members.columns, "part"))
+    blocks = F.ceil(F.col("n") / (CROWD // 2))
+    block = F.pmod("line", blocks)
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: other != block)
+    pairs = F.transform(others, lambda other: F.least(block, other) * blocks + F.greatest(block, other))
+    alone = F.array(F.lit(0).cast("long"))
+    return members.withColumn("part", F.explode(F.when(F.col("n") <= CROWD, alone).otherwise(pairs)))
 
 
 def _bitmap(lines: DataFrame) -> np.ndarray:

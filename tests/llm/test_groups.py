@@ -56,6 +56,19 @@ def alike(a, b):
     return lines.jaccard(lines.shingles(a), lines.shingles(b)) >= 0.8
 
 
+def test_all_lines_of_a_crowded_band_meet(spark, monkeypatch):
+    monkeypatch.setattr(lines, "CROWD", 10)
+    members = spark.range(60).selectExpr(
+        "IF(id < 53, 1L, 2L) AS band", "xxhash64(id) AS line", "IF(id < 53, 53L, 7L) AS n", "CAST(id AS STRING) AS value"
+    )
+    parts = {}
+    for row in lines.cut_crowds(members).collect():
+        parts.setdefault((row.band, row.part), set()).add(int(row.value))
+    met = {(a, b) for part in parts.values() for a in part for b in part if a < b}
+    assert met == {(a, b) for b in range(60) for a in range(b) if (a < 53) == (b < 53)}
+    assert max(map(len, parts.values())) < 30
+
+
 @pytest.mark.parametrize("crowd", [2000, 100])
 def test_lines_with_a_common_template_are_grouped(spark, monkeypatch, crowd):
     # Made-up lines: a long common part, and pairs whose own ends differ a little.
