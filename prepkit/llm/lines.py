@@ -28,6 +28,17 @@ def line_key(line: str) -> int:
     return key - (1 << 64) if key >> 63 else key
 
 
+def rolling_hashes(chars: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every run of ``SHINGLE`` characters, from those of its halves."""
+    hashes, width, factor = chars.astype(np.uint64), 1, 0x9E3779B97F4A7C15
+    while width < SHINGLE:
+        ends = hashes[width:]
+        hashes = hashes[:-width] * np.uint64(factor)
+        hashes += ends
+        width, factor = 2 * width, factor * factor % (1 << 64)
+    return hashes
+
+
 def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all character shingles of non-empty ``lines``, and each one's line number.
     A line shorter than a shingle has one."""
@@ -36,11 +47,7 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     count = np.maximum(lengths - SHINGLE + 1, 1)
     of = np.repeat(np.arange(len(lines)), count)
     at = np.arange(len(of)) + np.repeat((np.cumsum(lengths) - lengths) - (np.cumsum(count) - count), count)
-    rolling = np.zeros(len(chars) - SHINGLE, dtype=np.uint64)
-    for k in range(SHINGLE):
-        rolling *= np.uint64(0x9E3779B97F4A7C15)
-        rolling += chars[k:k + len(rolling)]
-    hashes = rolling[at]
+    hashes = rolling_hashes(chars)[at]
     hashes ^= hashes >> np.uint64(31)
     hashes *= np.uint64(0xBF58476D1CE4E5B9)
     hashes ^= hashes >> np.uint64(29)
@@ -87,8 +94,9 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys = np.fromiter(map(line_key, lines), dtype=np.int64, count=len(lines))
         _, first = np.unique(keys, return_index=True)
         bands = np.full(len(lines), None, dtype=object)
-        for at in range(0, len(first), 4096):
-            part = first[at:at + 4096]
+        # Few lines at a time, so that their hashes stay in the processor's cache.
+        for at in range(0, len(first), 256):
+            part = first[at:at + 256]
             bands[part] = list(band_keys([lines[i] for i in part]))
         yield pd.DataFrame({
             "doc_id": pd.array(docs, dtype="Int64"), "text_key": pd.array(texts, dtype="int64"), "line_no": numbers,
@@ -175,13 +183,21 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.select("text").mapInPandas(pick, "line long, value string").join(wanted, "line").dropDuplicates(["line"])
 
 
-def shingles(line: str) -> set[str]:
-    return {line[i:i + SHINGLE] for i in range(max(1, len(line) - SHINGLE + 1))}
+def shingles(line: str) -> np.ndarray:
+    """Sorted hashes of the line's different shingles. A line shorter than a shingle is filled up with a
+    number that is no character."""
+    chars = line.encode("utf-32-le", "surrogatepass") + b"\xff" * 4 * (SHINGLE - len(line))
+    hashes = np.sort(rolling_hashes(np.frombuffer(chars, dtype="<u4")))
+    new = np.ones(len(hashes), dtype=bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=new[1:])
+    return hashes[new]
 
 
-def jaccard(a: set[str], b: set[str]) -> float:
-    shared = len(a & b)
-    return shared / (len(a) + len(b) - shared)
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    both = np.concatenate((a, b))
+    both.sort()
+    shared = np.count_nonzero(both[1:] == both[:-1])
+    return shared / (len(both) - shared)
 
 
 def links_within(lines: list[int], values: list[str], threshold: float) -> list[tuple[int, int]]:
@@ -189,7 +205,7 @@ def links_within(lines: list[int], values: list[str], threshold: float) -> list[
 
     Two lines are compared unless others connect them already, so a crowd of near copies takes about
     one comparison for each line."""
-    groups: list[list[tuple[int, set[str]]]] = []
+    groups: list[list[tuple[int, np.ndarray]]] = []
     links = []
     for line, own in zip(lines, map(shingles, values)):
         apart, joined = [], [(line, own)]

@@ -56,6 +56,16 @@ def alike(a, b):
     return lines.jaccard(lines.shingles(a), lines.shingles(b)) >= 0.8
 
 
+def test_shingles_are_compared_as_texts_would_be():
+    # Made-up lines: short ones, repeats, zero characters and wide ones.
+    texts = ["", "a", "abcdefg", "abcdefg\0", "abcdefgh", "abcdefghi", "a" * 30, "h\u00e9\u6f22\U0001f600 abcdefgh", "\ud800abcdefgh"]
+    cut = lambda t: {t[i:i + 8] for i in range(max(1, len(t) - 7))}
+    for a in texts:
+        assert isinstance(lines.shingles(a), np.ndarray) and len(lines.shingles(a)) == len(cut(a))
+        for b in texts:
+            assert lines.jaccard(lines.shingles(a), lines.shingles(b)) == len(cut(a) & cut(b)) / len(cut(a) | cut(b))
+
+
 def test_all_lines_of_a_crowded_band_meet(spark, monkeypatch):
     monkeypatch.setattr(lines, "CROWD", 10)
     members = spark.range(60).selectExpr(
