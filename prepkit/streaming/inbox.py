@@ -8,6 +8,10 @@ the file there, so a restart reads the same files again, and a name can be reuse
 every delivery gets its own batch folder. Names that were claimed but not yet moved when a query
 stopped stay with their batch.
 
+A name that waits in the folder holds up the next delivery under that name. With the option ``gather``
+planning therefore goes on for up to that many seconds while files keep coming: it moves what it
+claims at once, which frees the names, and the batch reads all claims made so far.
+
 Register once per session with ``register(spark)``, then
 ``spark.readStream.format("prepkit_inbox").option("path", inbox).option("archive", archive)
 .option("glob", "*.csv").load()``.
@@ -16,6 +20,7 @@ Register once per session with ``register(spark)``, then
 from __future__ import annotations
 
 import json
+import time
 
 from pyspark.sql import SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
@@ -24,6 +29,9 @@ from prepkit.sources import storage
 
 READ = "_read"
 SCHEMA = "file_name string, length bigint, content binary"
+# Gathering ends once no file has come for QUIET seconds; it looks again after each PAUSE.
+QUIET, PAUSE = 0.2, 0.01
+GATHER = 10
 
 
 class FilePartition(InputPartition):
@@ -38,6 +46,7 @@ class InboxStreamReader(DataSourceStreamReader):
         self.inbox = options["path"]
         self.archive = options["archive"]
         self.glob = options.get("glob", "*")
+        self.gather = float(options.get("gather", 0))
         self.claims = storage.join(self.archive, "_claims")
 
     def _claimed(self, batch: int) -> list[str]:
@@ -62,11 +71,22 @@ class InboxStreamReader(DataSourceStreamReader):
             n for batch in range(self._read_up_to() + 1, last + 1) for n in self._claimed(batch)
             if not storage.exists(self._archived(batch, n))
         }
-        arrived = [n for n in storage.list_names(self.inbox, self.glob) if n not in waiting]
-        if not arrived:
-            return {"batch": last}
-        storage.write_marker(storage.join(self.claims, f"{last + 1}.json"), json.dumps(arrived))
-        return {"batch": last + 1}
+        end = time.monotonic() + self.gather
+        quiet = 0.0
+        while True:
+            arrived = [n for n in storage.list_names(self.inbox, self.glob) if n not in waiting]
+            if arrived:
+                last += 1
+                storage.write_marker(storage.join(self.claims, f"{last}.json"), json.dumps(arrived))
+                if not self.gather:
+                    break
+                for name in arrived:
+                    storage.move(storage.join(self.inbox, name), self._archived(last, name))
+                quiet = time.monotonic() + QUIET
+            if time.monotonic() >= min(quiet, end):
+                break
+            time.sleep(PAUSE)
+        return {"batch": last}
 
     def partitions(self, start: dict, end: dict):
         return [
@@ -105,11 +125,12 @@ def ingest_stream(
     available_now: bool = True, interval: str = "1 minute",
 ):
     """Append every newly delivered file matching ``glob`` (name, length, bytes) to a Parquet
-    dataset exactly once; consumed files end up under the archive, one folder per batch."""
+    dataset exactly once; consumed files end up under the archive, one folder per claim. A stream that
+    runs on gathers deliveries for up to ``GATHER`` seconds a batch while they keep coming."""
     register(spark)
     files = (
         spark.readStream.format("prepkit_inbox").option("path", inbox).option("archive", archive)
-        .option("glob", glob).load()
+        .option("glob", glob).option("gather", 0 if available_now else GATHER).load()
     )
     out = files.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
     out = out.trigger(availableNow=True) if available_now else out.trigger(processingTime=interval)

@@ -191,6 +191,24 @@ def test_claimed_files_stay_with_their_batch_after_a_stop(spark):
     assert rows == [("a.csv", 1), ("a.csv", 3), ("b.csv", 2), ("b.csv", 4)] and os.listdir(inbox) == []
 
 
+def test_one_batch_gathers_deliveries_that_reuse_a_name(monkeypatch):
+    root = _scratch("gather")
+    inbox, archive = os.path.join(root, "inbox"), os.path.join(root, "archive")
+    os.makedirs(inbox)
+    reader = inbox_stream.InboxStreamReader({"path": inbox, "archive": archive, "glob": "*.csv", "gather": "60"})
+    assert reader.latestOffset() == {"batch": -1}
+    # The next file comes as soon as its name is free.
+    coming = ["bb", "ccc"]
+    monkeypatch.setattr(
+        inbox_stream.time, "sleep",
+        lambda _: coming and not os.path.exists(os.path.join(inbox, "a.csv")) and _deliver(inbox, "a.csv", coming.pop(0)),
+    )
+    _deliver(inbox, "a.csv", "a")
+    assert reader.latestOffset() == {"batch": 2} and os.listdir(inbox) == []
+    taken = [row for part in reader.partitions({"batch": -1}, {"batch": 2}) for row in reader.read(part)]
+    assert taken == [("a.csv", 1, b"a"), ("a.csv", 2, b"bb"), ("a.csv", 3, b"ccc")]
+
+
 def test_csv_becomes_a_table_of_strings(spark):
     folder = _scratch("csv-table")
     _deliver(folder, "in.csv", 'id,name,size\n007,"a, b",1.50\n8,,\n')
