@@ -2,20 +2,39 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DoubleType, FloatType, StringType, StructField
 
 LONGEST_PLAIN = 64
+VALUES_PER_TASK = 500_000
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = pa.Table.from_batches([batch]).group_by(["value", "known"]).aggregate([([], "count_all")])
+        yield from counts.select(["value", "known", "count_all"]).rename_columns(["value", "known", "rows"]).to_batches()
 
 
 def orphans(source: DataFrame, target: DataFrame, reference: str) -> DataFrame:
     """Values of ``source(value)`` that ``target(value)`` lacks, with their number of rows.
 
-    Each value is counted before it is looked up, so a value that fills much of the source is one row
-    in the join. Nulls point nowhere and are left out."""
-    counts = source.where("value IS NOT NULL").groupBy("value").agg(F.count(F.lit(1)).alias("rows"))
-    lost = counts.join(target, "value", "left_anti")
+    Nulls point nowhere and are left out. Both tables are counted together, by value. Equal values are
+    combined within each batch before the shuffle, so one that fills much of a table stays cheap. Ids are often
+    all different and a task keeps each of its own in memory, so the number of tasks follows the tables' rows."""
+    tasks = -(-(source.count() + target.count()) // VALUES_PER_TASK) or 1
+    values = source.select("value", F.lit(False).alias("known")).unionByName(
+        target.select("value", F.lit(True).alias("known"))
+    ).where("value IS NOT NULL")
+    kind = values.schema["value"].dataType.simpleString()
+    partial = values.mapInArrow(_count_batches, f"value {kind}, known boolean, rows long")
+    counts = partial.repartition(tasks, "value").groupBy("value").agg(
+        F.sum("rows").alias("rows"), F.bool_or("known").alias("known")
+    )
+    lost = counts.where("NOT known")
     return lost.select(F.lit(reference).alias("reference"), F.col("value").cast("string").alias("value"), "rows")
 
 

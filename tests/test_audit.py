@@ -5,6 +5,7 @@ import os
 import duckdb
 import pytest
 
+from prepkit.operators import audit
 from prepkit.operators.audit import profile
 from prepkit.plans.queries import SOURCE_TABLES, source_data_profile
 
@@ -23,6 +24,17 @@ def test_profile_tells_values_apart(spark):
     ]
 
 
+def test_orphans_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(audit, "VALUES_PER_TASK", 100)
+    # 7 fills half of the source and is known; -1 is an orphan with many rows.
+    source = spark.range(2000).selectExpr("CASE WHEN id < 1000 THEN 7 WHEN id < 1500 THEN -1 WHEN id > 1500 THEN id END AS value")
+    target = spark.range(1990).selectExpr("CAST(id AS int) AS value")
+    lost = audit.orphans(source, target.union(target).union(spark.sql("SELECT CAST(NULL AS int)")), "a.b")
+    assert lost.rdd.getNumPartitions() == 60
+    assert sorted(map(tuple, lost.collect())) == sorted([("a.b", "-1", 500)] + [("a.b", str(i), 1) for i in range(1990, 2000)])
+    assert audit.orphans(source.limit(0), target.limit(0), "a.b").collect() == []
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_source_tables(spark, data_root, folder):
     base, expected = os.path.join(data_root, folder), []
