word_count_stream: write a merge's buckets as few files

Symptom: word_count_stream spent most of its CPU time on writing and reading tiny files of the merged table.
Evidence: streams with state run with adaptive execution off, so the merge's rebalance hint had no effect and every task wrote a file for every bucket; the three slowest stages were these writes.
Fix: merges of a stream's batches run with adaptive execution on. The state's plan is fixed before that and stays as it was. customer_totals_stream and standing_bikes_stream merge in the same way.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 798 -> 398 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.51 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 203 -> 134 MB; at 6 GB of input CPU 1240 -> 650 s, shuffle 0.01 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 3.02 -> 2.99 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 950 -> 459 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.52 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 203 -> 134 MB.

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,22 @@ def build_session(app_name: str = "prepkit", master: str | None = None, **conf)
     return builder.getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Hold the session settings ``values`` within the block; afterwards the earlier ones are back."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    try:
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

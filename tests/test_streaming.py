@@ -59,6 +59,26 @@ def test_word_count_stream_matches_batch_counts(spark):
     assert got == {"the": 2, "cat": 3, "hat": 1}
 
 
+@pytest.mark.parametrize("stream, schema, row", [
+    (jobs.word_count_stream, "line_id long, value string", lambda i: (i, f"word{i} again")),
+    (jobs.customer_totals_stream, PURCHASE_SCHEMA, lambda i: (i, f"u{i}" if i % 9 else None, i, datetime(2026, 6, 1), "web")),
+])
+def test_total_streams_write_one_file_for_each_small_bucket(spark, stream, schema, row):
+    src, out, ckpt = _dirs()
+    for start in (0, 300):
+        _drop(spark, [row(i) for i in range(start, start + 400)], schema, src)
+    # Two batches: the second one's state must still find the first one's.
+    stream(spark, src, schema, out, ckpt, max_files_per_trigger=1).awaitTermination()
+    for version in ("v=0", "v=1"):
+        folders = [names for at, _, names in os.walk(os.path.join(out, version)) if "bucket=" in at]
+        assert len(folders) == 16
+        assert {sum(n.endswith(".parquet") for n in names) for names in folders} == {1}
+    table = read_current(spark, out)
+    key, count = table.columns[:2]
+    assert table.count() == table.distinct().count() == table.select(key).distinct().count()
+    assert table.agg({count: "sum"}).first()[0] == (1600 if key == "word" else 800)
+
+
 def test_watermarked_hourly_departures_drop_rides_later_than_allowed(spark):
     src, out, ckpt = _dirs()
     schema = "trip_id long, starttime string, start_station_id long"
