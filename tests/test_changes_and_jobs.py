@@ -60,6 +60,21 @@ def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert {k for k, v in now.items() if v == "new"} == {5, None}
 
 
+def test_merge_shuffles_a_batch_without_repeated_keys_once(spark, tmp_path):
+    stored = spark.sql("select * from values (1L, 'old'), (2L, 'old'), (null, 'old') t(k, v)")
+    batch = spark.sql("select * from values (2L, 'new'), (3L, 'new'), (null, 'new') t(k, v)")
+    shuffles = {}
+    for unique in (False, True):
+        root = str(tmp_path / str(unique))
+        merge.merge_batch(spark, root, stored, "first", "k")
+        merge.merge_batch(spark, root, batch, "second", "k", unique=unique)
+        now = sorted(merge.read_current(spark, root).collect(), key=str)
+        assert [tuple(r) for r in now] == [(1, "old"), (2, "new"), (3, "new"), (None, "new")]
+        plan = merge._resolve_replace(stored, batch, "k", unique)._jdf.queryExecution().executedPlan().toString()
+        shuffles[unique] = plan.count("Exchange hashpartitioning")
+    assert shuffles[False] > shuffles[True] == 0
+
+
 def test_dates_that_an_export_does_not_write_survive(spark, tmp_path):
     out = str(tmp_path / "days")
     write_partitions_replace(spark.sql("select * from values (1, 'a'), (2, 'b') t(x, day)"), out, ["day"])
