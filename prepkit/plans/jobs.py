@@ -21,6 +21,7 @@ from prepkit.operators import inbox, purchases, rides, text
 from prepkit.plans.feed_load import api_to_table
 from prepkit.plans.ingest import ingest_and_archive
 from prepkit.plans.merge import merge_accounts, merge_trips
+from prepkit.session import settings
 from prepkit.sinks.files import (
     save_table_create,
     save_table_replace,
@@ -35,10 +36,19 @@ from prepkit.sources.files import read_csv_inferred, read_csv_strings, read_text
 WORD_COUNT_SCHEMA = "word string, count bigint"
 
 
+def text_folder_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``read_text_lines`` with the folders listed in as many tasks as the session's shuffles have.
+
+    By default Spark starts a task for every folder, up to 10,000, which costs far more than the listing."""
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    with settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+        return read_text_lines(spark, path)
+
+
 def word_count(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Count every word of the text files under ``input_path`` into one CSV sorted by word.
     Fails without writing when ``output_path`` exists."""
-    counts = text.word_counts(read_text_lines(spark, input_path))
+    counts = text.word_counts(text_folder_lines(spark, input_path))
     write_csv_single(counts, output_path, ["word"], mode="errorifexists")
 
 
@@ -46,7 +56,7 @@ def word_count_exclude_stopwords(
     spark: SparkSession, input_path: str, output_path: str, stopwords=DEFAULT_STOPWORDS
 ) -> None:
     """As ``word_count`` without the stopwords; replaces earlier output at ``output_path``."""
-    counts = text.word_counts(read_text_lines(spark, input_path), stopwords=stopwords)
+    counts = text.word_counts(text_folder_lines(spark, input_path), stopwords=stopwords)
     write_csv_single(counts, output_path, ["word"], mode="overwrite")
 
 
@@ -59,7 +69,7 @@ def stopword_free_word_count_table(
     spark: SparkSession, input_path: str, table: str, location: str | None = None, stopwords=DEFAULT_STOPWORDS
 ) -> None:
     """Save stopword-free word counts as catalog table ``table``, replacing its contents."""
-    counts = text.word_counts(read_text_lines(spark, input_path), stopwords=stopwords)
+    counts = text.word_counts(text_folder_lines(spark, input_path), stopwords=stopwords)
     save_table_replace(counts, table, location)
 
 

@@ -75,6 +75,24 @@ def test_merge_shuffles_a_batch_without_repeated_keys_once(spark, tmp_path):
     assert shuffles[False] > shuffles[True] == 0
 
 
+def test_text_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"folder{i}").mkdir()
+        (tmp_path / f"folder{i}" / "lines.txt").write_text(f"The cat {i}\n")
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, context, group = spark.conf.get(key), spark.sparkContext, str(tmp_path)
+    context.setJobGroup(group, "listing")
+    try:
+        lines = jobs.text_folder_lines(spark, str(tmp_path))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [k for job in status.getJobIdsForGroup(group) for k in status.getJobInfo(job).stageIds]
+    assert [status.getStageInfo(k).numTasks for k in stages] == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+    assert spark.conf.get(key) == before
+    assert sorted(r.value for r in lines.collect()) == sorted(f"The cat {i}" for i in range(40))
+
+
 def test_dates_that_an_export_does_not_write_survive(spark, tmp_path):
     out = str(tmp_path / "days")
     write_partitions_replace(spark.sql("select * from values (1, 'a'), (2, 'b') t(x, day)"), out, ["day"])
