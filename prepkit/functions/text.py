@@ -24,8 +24,7 @@ def _col(c: str | Column) -> Column:
 
 def punct_words(text: str | Column) -> Column:
     """Array of the non-empty lowercase words of ``text`` split on WORD_SEPARATORS."""
-    pieces = F.split(F.lower(_col(text)), WORD_SEPARATORS, -1)
-    return F.filter(pieces, lambda w: w != F.lit(""))
+    return F.array_remove(F.split(F.lower(_col(text)), WORD_SEPARATORS, -1), "")
 
 
 def space_tokens(text: str | Column) -> Column:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+from prepkit.functions.text import punct_words
 from prepkit.operators import cleaning, text
 
 PASSAGE = [
@@ -108,6 +109,14 @@ def test_separators_and_what_stays_inside_words(spark):
     assert words == ["a\u00a0b", "c", "d", "e", "f", "g", "(h)", "3rd", "don't"]
 
 
+def test_lines_without_words(spark):
+    df = spark.createDataFrame([(1, None), (2, ""), (3, " -- ,\t. "), (4, "?a ")], "line_id long, value string")
+    assert {r.line_id: r.words for r in df.select("line_id", punct_words("value").alias("words")).collect()} == {
+        1: None, 2: [], 3: [], 4: ["a"],
+    }
+    assert [tuple(r) for r in text.tokenize_punct(df).collect()] == [(4, "a")]
+
+
 def test_empty_token_can_rank_in_top_words(spark):
     df = spark.createDataFrame([("x  y  z  ",), ("x  ",)], "text string")
     top = [(r.word, r["count"]) for r in text.top_n_words(df, "text", 2).collect()]

@@ -33,6 +33,11 @@ def test_dedupe_projects_before_the_shuffle(spark, sf_small):
     assert "SortAggregate" not in plan
 
 
+def test_words_are_split_without_a_function_call_for_each_word(spark, sf_small):
+    for query in (queries.tokenize_punct, queries.word_count_by_file, queries.bigram_counts):
+        assert "lambdafunction(NOT" not in _plan(query(spark, sf_small))
+
+
 def test_top_k_is_not_a_global_sort(spark, sf_small):
     plan = _plan(queries.top_n_words(spark, sf_small))
     assert "TakeOrderedAndProject" in plan
